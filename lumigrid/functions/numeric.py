@@ -85,3 +85,16 @@ def format_fixed(c: Column, decimals: int) -> Column:
         .when(c == F.lit(float("-inf")), F.lit("-inf"))
         .otherwise(F.concat(sign, number))
     )
+
+
+def exact_mean(c: Column) -> Column:
+    """Mean of the non-null values, summed as decimals so the result does not depend
+    on summation order or partitioning (a double sum can be one unit in the last
+    place off, which shows when the mean is printed at a rounding tie).
+
+    Values are taken at 12 decimals; a column holding infinities falls back to the
+    double mean.
+    """
+    dec = F.avg(c.try_cast("decimal(38,12)")).cast("double")
+    has_inf = F.max(F.abs(c)) == F.lit(float("inf"))
+    return F.when(has_inf, F.avg(c)).otherwise(dec)

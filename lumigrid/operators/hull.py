@@ -17,13 +17,16 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 PANEL = ("panel_id",)
 # Position shifts of the reduction levels: blocks of 2**16, then 2**28 points.
 LEVEL_SHIFTS = (16, 28)
 
-_HULL_TYPE = "struct<hu:array<double>,hv:array<double>>"
+_HULL_TYPE = T.StructType(
+    [T.StructField("hu", T.ArrayType(T.DoubleType())), T.StructField("hv", T.ArrayType(T.DoubleType()))]
+)
 
 
 def _cross(o: np.ndarray, a: np.ndarray, b: np.ndarray) -> float:
@@ -95,7 +98,7 @@ def _hull_udf(us: pd.Series, vs: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"hu": hu, "hv": hv})
 
 
-@pandas_udf("double")
+@pandas_udf(T.DoubleType())
 def _diameter_udf(us: pd.Series, vs: pd.Series) -> pd.Series:
     return pd.Series([diameter(np.asarray(u, dtype=float), np.asarray(v, dtype=float)) for u, v in zip(us, vs)])
 

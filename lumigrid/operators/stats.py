@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lumigrid.functions.numeric import exact_mean
 from lumigrid.grid import DEFAULT_GRID, Grid
 
 PANEL = ("panel_id",)
@@ -20,7 +21,7 @@ def uniformity_pct(min_lum, max_lum):
 def luminance_stats(points: DataFrame, keys: Sequence[str] = PANEL) -> DataFrame:
     """avg_lum, max_lum, min_lum, range_lum, uniformity_pct over non-null lum."""
     agg = points.groupBy(*keys).agg(
-        F.avg("lum").alias("avg_lum"), F.max("lum").alias("max_lum"), F.min("lum").alias("min_lum")
+        exact_mean(F.col("lum")).alias("avg_lum"), F.max("lum").alias("max_lum"), F.min("lum").alias("min_lum")
     )
     return agg.withColumns(
         {

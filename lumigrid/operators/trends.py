@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from lumigrid.functions.numeric import is_finite
@@ -21,7 +22,7 @@ from lumigrid.operators.spline import evaluate, sample_positions
 
 PANEL = ("panel_id",)
 SAMPLES = 300
-_SAMPLED = "struct<x:array<double>,lum:array<double>,duv:array<double>>"
+_SAMPLED = T.StructType([T.StructField(n, T.ArrayType(T.DoubleType())) for n in ("x", "lum", "duv")])
 
 
 @pandas_udf(_SAMPLED)
