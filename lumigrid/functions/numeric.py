@@ -65,25 +65,21 @@ def format_fixed(c: Column, decimals: int) -> Column:
 
     Matches printf-style ``%.Nf`` on doubles: no thousands separator, '-' before
     negative values (also those that round to zero), 'nan' for null or NaN and
-    'inf' / '-inf' for infinities.
+    'inf' / '-inf' for infinities. The rounding is decided on the exact binary
+    value by :func:`exact_scaled_integer`; the integer k is then printed as
+    k / 10**N, whose shortest decimal form has at most N decimals, so printing
+    it adds no second rounding.
     """
     k = exact_scaled_integer(F.abs(c), decimals)
-    digits = F.format_string("%.0f", k)
-    padded = F.when(F.length(digits) > decimals, digits).otherwise(F.lpad(digits, decimals + 1, "0"))
-    if decimals == 0:
-        number = padded
-    else:
-        whole = F.reverse(F.substring(F.reverse(padded), decimals + 1, 1 << 30))
-        frac = F.reverse(F.substring(F.reverse(padded), 1, decimals))
-        number = F.concat(whole, F.lit("."), frac)
+    number = F.format_string(f"%.{decimals}f", k / F.lit(float(10**decimals)))
     # -0.0 also prints with a sign; atan2(-0.0, -1) is -pi.
     negative = (c < 0) | ((c == 0) & (F.atan2(c, F.lit(-1.0)) < 0))
-    sign = F.when(negative, F.lit("-")).otherwise(F.lit(""))
     return (
         F.when(c.isNull() | F.isnan(c), F.lit("nan"))
         .when(c == F.lit(float("inf")), F.lit("inf"))
         .when(c == F.lit(float("-inf")), F.lit("-inf"))
-        .otherwise(F.concat(sign, number))
+        .when(negative, F.concat(F.lit("-"), number))
+        .otherwise(number)
     )
 
 
@@ -98,3 +94,8 @@ def exact_mean(c: Column) -> Column:
     dec = F.avg(c.try_cast("decimal(38,12)")).cast("double")
     has_inf = F.max(F.abs(c)) == F.lit(float("inf"))
     return F.when(has_inf, F.avg(c)).otherwise(dec)
+
+
+def floor_div(a: Column, b: Column) -> Column:
+    """Integer floor division of longs (b > 0), exact for any long a."""
+    return ((a - F.pmod(a, b)) / b).cast("long")

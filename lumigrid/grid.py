@@ -57,7 +57,7 @@ class Grid:
     @property
     def centre(self) -> Column:
         """Position of the centre cell; an even side takes the lower or right middle."""
-        return F.floor(self.rows / 2).cast("long") * self.cols + F.floor(self.cols / 2).cast("long")
+        return F.shiftright(self.rows, 1) * self.cols + F.shiftright(self.cols, 1)
 
 
 DEFAULT_GRID = Grid.fixed(9, 15)

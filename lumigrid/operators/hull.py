@@ -23,6 +23,9 @@ from pyspark.sql.functions import pandas_udf
 PANEL = ("panel_id",)
 # Position shifts of the reduction levels: blocks of 2**16, then 2**28 points.
 LEVEL_SHIFTS = (16, 28)
+# Sets up to this size pass a level unreduced and are measured pair by pair,
+# which is cheaper than building their hull.
+BRUTE_FORCE_LIMIT = 512
 
 _HULL_TYPE = T.StructType(
     [T.StructField("hu", T.ArrayType(T.DoubleType())), T.StructField("hv", T.ArrayType(T.DoubleType()))]
@@ -52,9 +55,19 @@ def _prefilter(pts: np.ndarray) -> np.ndarray:
     return pts[~inside]
 
 
+def _distinct_sorted(u: np.ndarray, v: np.ndarray) -> np.ndarray:
+    order = np.lexsort((v, u))
+    pts = np.column_stack([u[order], v[order]])
+    if len(pts) > 1:
+        keep = np.ones(len(pts), dtype=bool)
+        keep[1:] = (np.diff(pts[:, 0]) != 0) | (np.diff(pts[:, 1]) != 0)
+        pts = pts[keep]
+    return pts
+
+
 def convex_hull(u: np.ndarray, v: np.ndarray) -> np.ndarray:
     """Hull vertices (monotone chain) of the points, as an (h, 2) array."""
-    pts = np.unique(np.column_stack([u, v]), axis=0)
+    pts = _distinct_sorted(u, v)
     if len(pts) <= 2:
         return pts
     if len(pts) > 32:
@@ -74,11 +87,16 @@ def convex_hull(u: np.ndarray, v: np.ndarray) -> np.ndarray:
 
 
 def diameter(u: np.ndarray, v: np.ndarray) -> float:
-    """Largest distance between two of the points, taken over the hull vertices."""
+    """Largest distance between two of the points.
+
+    Small sets are compared pair by pair; larger ones over their hull vertices.
+    """
     if len(u) == 0:
         return float("nan")
-    h = convex_hull(u, v)
-    hu, hv = h[:, 0], h[:, 1]
+    if len(u) > BRUTE_FORCE_LIMIT:
+        h = convex_hull(u, v)
+        u, v = h[:, 0], h[:, 1]
+    hu, hv = np.asarray(u, dtype=float), np.asarray(v, dtype=float)
     best = 0.0
     block = 2048
     for s in range(0, len(hu), block):
@@ -92,9 +110,13 @@ def diameter(u: np.ndarray, v: np.ndarray) -> float:
 def _hull_udf(us: pd.Series, vs: pd.Series) -> pd.DataFrame:
     hu, hv = [], []
     for u, v in zip(us, vs):
-        h = convex_hull(np.asarray(u, dtype=float), np.asarray(v, dtype=float))
-        hu.append(h[:, 0])
-        hv.append(h[:, 1])
+        u = np.asarray(u, dtype=float)
+        v = np.asarray(v, dtype=float)
+        if len(u) > BRUTE_FORCE_LIMIT:
+            h = convex_hull(u, v)
+            u, v = h[:, 0], h[:, 1]
+        hu.append(u)
+        hv.append(v)
     return pd.DataFrame({"hu": hu, "hv": hv})
 
 

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lumigrid.functions.numeric import exact_mean, floor_div
 from lumigrid.functions.color import infinite_uv, u_prime, uv_distance, v_prime
 from lumigrid.grid import DEFAULT_GRID, Grid
 from lumigrid.operators.keyed import attach
@@ -30,7 +31,7 @@ def with_grid(points: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """+ row_idx, col_idx from the position alone; surplus points form extra rows."""
     return points.withColumns(
         {
-            "row_idx": F.floor(F.col("pos") / grid.cols).cast("long"),
+            "row_idx": floor_div(F.col("pos"), grid.cols),
             "col_idx": F.pmod(F.col("pos"), grid.cols).cast("long"),
         }
     )
@@ -50,17 +51,27 @@ def reference_points(points: DataFrame, grid: Grid = DEFAULT_GRID, keys: Sequenc
     it, otherwise position 0. Its colour is taken as it is, without any fallback.
 
     Columns: keys, n_points, min_pos, max_pos, ref_pos, ref_name, u_ref, v_ref,
-    ref_infinite (the reference colour would be infinite).
+    ref_infinite (the reference colour would be infinite), and the luminance
+    aggregates avg_lum, max_lum, min_lum and the name range min_name, max_name,
+    computed in the same pass.
     """
     centre = grid.centre
     cand = F.struct(F.col("name"), F.col("cie_x"), F.col("cie_y"))
+    # Every point of a delivery carries the delivery's measurement time.
+    measured = [F.max("measured_at").alias("measured_at")] if "measured_at" in points.columns else []
     agg = points.withColumn("_centre", centre).groupBy(*keys).agg(
+        *measured,
         F.count(F.lit(1)).alias("n_points"),
         F.min("pos").alias("min_pos"),
         F.max("pos").alias("max_pos"),
         F.max("_centre").alias("_centre"),
         F.max(F.when(F.col("pos") == F.col("_centre"), cand)).alias("_at_centre"),
         F.max(F.when(F.col("pos") == 0, cand)).alias("_at_zero"),
+        exact_mean(F.col("lum")).alias("avg_lum"),
+        F.max("lum").alias("max_lum"),
+        F.min("lum").alias("min_lum"),
+        F.min("name").alias("min_name"),
+        F.max("name").alias("max_name"),
     )
     use_centre = F.col("n_points") > F.col("_centre")
     ref = F.when(use_centre, F.col("_at_centre")).otherwise(F.col("_at_zero"))
@@ -74,6 +85,12 @@ def reference_points(points: DataFrame, grid: Grid = DEFAULT_GRID, keys: Sequenc
         u_prime(ref["cie_x"], ref["cie_y"]).alias("u_ref"),
         v_prime(ref["cie_x"], ref["cie_y"]).alias("v_ref"),
         infinite_uv(ref["cie_x"], ref["cie_y"]).alias("ref_infinite"),
+        "avg_lum",
+        "max_lum",
+        "min_lum",
+        "min_name",
+        "max_name",
+        *(["measured_at"] if measured else []),
     )
 
 

@@ -23,6 +23,11 @@ def luminance_stats(points: DataFrame, keys: Sequence[str] = PANEL) -> DataFrame
     agg = points.groupBy(*keys).agg(
         exact_mean(F.col("lum")).alias("avg_lum"), F.max("lum").alias("max_lum"), F.min("lum").alias("min_lum")
     )
+    return with_luminance_ratios(agg)
+
+
+def with_luminance_ratios(agg: DataFrame) -> DataFrame:
+    """+ range_lum and uniformity_pct from avg_lum, max_lum and min_lum."""
     return agg.withColumns(
         {
             "range_lum": F.col("max_lum") - F.col("min_lum"),

@@ -84,16 +84,18 @@ def interpolate(knots: DataFrame, bounds: DataFrame, samples_key: str = "series_
     return sample_curves(curves, key)
 
 
-def horizontal_trend(points: DataFrame, rows: DataFrame, errors: DataFrame, keys: Sequence[str] = PANEL) -> DataFrame:
+def horizontal_trend(
+    points: DataFrame, rows: DataFrame, errors: DataFrame, span: DataFrame, keys: Sequence[str] = PANEL
+) -> DataFrame:
     """Row-mean curves against point number.
 
     points: with row_idx, row_avg_lum, row_avg_duv; rows: row knots; errors:
-    failing keys. Two or more knots: 300 samples from min(name) to max(name).
-    One knot: one row per point at t = name with the row means.
+    failing keys; span: keys, lo = min(name), hi = max(name). Two or more knots:
+    300 samples from lo to hi. One knot: one row per point at t = name with the
+    row means.
     """
     ok_rows = rows.join(errors, list(keys), "left_anti")
     gathered = gather_knots(ok_rows, keys, F.col("row_idx"))
-    span = points.groupBy(*keys).agg(F.min("name").alias("lo"), F.max("name").alias("hi"))
     multi = gathered.where(F.col("n_knots") >= 2).join(span, list(keys))
     sampled = sample_curves(multi, keys)
     single_keys = gathered.where(F.col("n_knots") == 1).select(*keys)

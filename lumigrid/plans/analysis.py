@@ -16,34 +16,51 @@ from pyspark.sql import functions as F
 
 from lumigrid.grid import DEFAULT_GRID, Grid
 from lumigrid.operators import hull, points as P, stats, trends, validation
+from lumigrid.plans import staging
 
 
 class PanelAnalysis:
-    def __init__(self, points: DataFrame, grid: Grid = DEFAULT_GRID, keys: Sequence[str] = ("panel_id",)):
-        self.points = points
+    def __init__(
+        self,
+        points: DataFrame,
+        grid: Grid = DEFAULT_GRID,
+        keys: Sequence[str] = ("panel_id",),
+        staged: bool = True,
+    ):
+        """``staged``: write the points and the per-point distance table once (see
+        :mod:`lumigrid.plans.staging`) so every derived result reads them instead
+        of recomputing them from the raw tables."""
+        self.staged = staged
+        self.points = staging.stage(points, "points") if staged else points
         self.grid = grid
         self.keys = list(keys)
 
+    def _stage(self, df: DataFrame, label: str) -> DataFrame:
+        return staging.stage(df, label) if self.staged else df
+
     @cached_property
     def reference(self) -> DataFrame:
-        return P.reference_points(self.points, self.grid, self.keys)
+        """Per key: count, position range, reference point, luminance and name range."""
+        return self._stage(P.reference_points(self.points, self.grid, self.keys), "reference")
 
     @cached_property
     def with_duv(self) -> DataFrame:
         """Points + u_prime, v_prime, duv, duv_infinite, n_points, row_idx, col_idx."""
-        return P.with_grid(P.with_duv(self.points, self.grid, self.keys, self.reference), self.grid)
+        df = P.with_grid(P.with_duv(self.points, self.grid, self.keys, self.reference), self.grid)
+        return self._stage(df, "points-duv")
 
     @cached_property
     def rows(self) -> DataFrame:
-        return P.row_stats(self.with_duv, self.keys)
+        """Row knots; one row per grid row, so at most a grid-columns share of the points."""
+        return self._stage(P.row_stats(self.with_duv, self.keys), "rows")
 
     @cached_property
     def columns(self) -> DataFrame:
-        return P.column_stats(self.with_duv, self.keys)
+        return self._stage(P.column_stats(self.with_duv, self.keys), "columns")
 
     @cached_property
     def errors(self) -> DataFrame:
-        return validation.profile_errors(self.rows, self.columns, self.keys)
+        return self._stage(validation.profile_errors(self.rows, self.columns, self.keys), "errors")
 
     @cached_property
     def row_averaged(self) -> DataFrame:
@@ -56,7 +73,10 @@ class PanelAnalysis:
 
     @cached_property
     def luminance(self) -> DataFrame:
-        return stats.luminance_stats(self.points, self.keys)
+        """Luminance statistics, from the same aggregate pass as the reference point."""
+        return stats.with_luminance_ratios(
+            self.reference.select(*self.keys, "n_points", "avg_lum", "max_lum", "min_lum")
+        )
 
     @cached_property
     def duv_stats(self) -> DataFrame:
@@ -73,21 +93,26 @@ class PanelAnalysis:
 
     @cached_property
     def horizontal_trend(self) -> DataFrame:
-        return trends.horizontal_trend(self.row_averaged, self.rows, self.errors, self.keys)
+        span = self.reference.select(*self.keys, F.col("min_name").alias("lo"), F.col("max_name").alias("hi"))
+        return trends.horizontal_trend(self.row_averaged, self.rows, self.errors, span, self.keys)
 
     @cached_property
     def vertical_trend(self) -> DataFrame:
         return trends.vertical_trend(self.enriched, self.columns, self.errors, self.keys)
 
     def summary(self) -> DataFrame:
-        """One row per key: coverage, luminance and colour statistics."""
+        """One row per key: coverage, luminance and colour statistics (staged once)."""
+        return self._summary
+
+    @cached_property
+    def _summary(self) -> DataFrame:
+        return self._stage(self._build_summary(), "summary")
+
+    def _build_summary(self) -> DataFrame:
         k = self.keys
-        base = self.reference.select(*k, "n_points").withColumn(
-            "is_complete", F.col("n_points") >= self._size_for(k)
-        )
-        lum = self.luminance.select(*k, "avg_lum", "max_lum", "min_lum", "uniformity_pct")
+        base = self.luminance.withColumn("is_complete", F.col("n_points") >= self._size_for(k))
         duv = self.duv_stats.select(*k, "avg_duv", "max_duv")
-        out = base.join(lum, k, "left").join(duv, k, "left").join(self.color_uniformity, ["panel_id"], "left")
+        out = base.join(duv, k, "left").join(self.color_uniformity, ["panel_id"], "left")
         return out.select(
             *k,
             "n_points",

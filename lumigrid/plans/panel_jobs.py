@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lumigrid.functions.numeric import round_half_even_scaled
 from lumigrid.operators import points as P
-from lumigrid.operators import reports, stats
+from lumigrid.operators import heatmaps, reports, series, stats
 from lumigrid.plans.analysis import PanelAnalysis
 from lumigrid.sources.readings import current_points as _current_points
 from lumigrid.sources.tables import read_table
@@ -148,3 +148,53 @@ def color_report(spark: SparkSession, root: str) -> DataFrame:
     """Colour statistics and colour uniformity as display text with four decimals."""
     a = analysis(spark, root)
     return reports.color_report(a.duv_stats, a.color_uniformity)
+
+
+def _cells(a: PanelAnalysis) -> DataFrame:
+    return heatmaps.complete_cells(a.with_duv, a.reference, a.grid, a.keys)
+
+
+def luminance_heatmap(spark: SparkSession, root: str) -> DataFrame:
+    """Luminance map of each complete panel as grid cells with labels rounded to 1 decimal."""
+    a = analysis(spark, root)
+    cells = heatmaps.complete_cells(a.points, a.reference, a.grid, a.keys)
+    return heatmaps.heatmap_cells(cells, "lum", a.grid)
+
+
+def duv_heatmap(spark: SparkSession, root: str) -> DataFrame:
+    """Colour-distance map of each complete panel as grid cells with labels rounded to 4 decimals."""
+    a = analysis(spark, root)
+    return heatmaps.heatmap_cells(_cells(a), "duv", a.grid)
+
+
+def heatmap_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Dense 15 x 9 matrix per complete panel and metric (lum, duv)."""
+    a = analysis(spark, root)
+    return heatmaps.heatmap_matrix(_cells(a), a.grid)
+
+
+def dark_regions(spark: SparkSession, root: str) -> DataFrame:
+    """Connected regions of cells below 90% of the panel's mean luminance, per complete panel."""
+    a = analysis(spark, root)
+    cells = heatmaps.complete_cells(a.points, a.reference, a.grid, a.keys)
+    return heatmaps.dark_regions(cells, a.luminance.select("panel_id", "avg_lum"), a.grid).select(
+        "panel_id", "region_id", "n_cells", "min_lum", "mean_lum"
+    )
+
+
+def horizontal_series(spark: SparkSession, root: str) -> DataFrame:
+    """Measured luminance and colour distance against point number, stacked with the trend."""
+    a = analysis(spark, root)
+    return series.horizontal_series(a.with_duv, a.horizontal_trend)
+
+
+def vertical_series(spark: SparkSession, root: str) -> DataFrame:
+    """Measured values in vertical order with text labels, stacked with the vertical trend."""
+    a = analysis(spark, root)
+    return series.vertical_series(a.enriched, a.vertical_trend)
+
+
+def position_sample(spark: SparkSession, root: str) -> DataFrame:
+    """Up to 20 evenly spaced points per panel in vertical order, ends included."""
+    a = analysis(spark, root)
+    return series.position_sample(a.enriched, a.reference.select("panel_id", "n_points"))
