@@ -10,8 +10,6 @@ that is not a number or a missing-value token), ``non_finite_profile`` and
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -161,6 +159,5 @@ def ingest_measurement_files(spark: SparkSession, root: str, out_dir: str | None
     quarantine files that cannot be analysed, and write the points table."""
     f = read_table(spark, root, "panel_files")
     if out_dir is None:
-        base = staging.checkpoint_dir(f) or "."
-        out_dir = f"{base.rstrip('/')}/ingest-{uuid.uuid4().hex}"
+        out_dir = staging.work_folder(spark, "ingest")
     return ingest(FS.with_header(FS.latest_versions(f)), out_dir)

@@ -201,8 +201,7 @@ def analysis_request_run(spark: SparkSession, root: str, out_dir: str | None = N
     b = RequestBatch(spark, root)
     a = b.analysis
     if out_dir is None:
-        base = staging.checkpoint_dir(b.requests) or "."
-        out_dir = f"{base.rstrip('/')}/analysis-run-{uuid.uuid4().hex}"
+        out_dir = staging.work_folder(spark, "analysis-run")
     out = out_dir.rstrip("/")
     b.status.write.mode("overwrite").parquet(f"{out}/batch_status")
     b.per_request(a.enriched).drop("include_trend").write.mode("overwrite").parquet(f"{out}/enriched_points")

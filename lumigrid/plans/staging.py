@@ -35,3 +35,14 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     path = f"{root.rstrip('/')}/lumigrid-staged/{label}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def work_folder(spark, label: str) -> str:
+    """A new folder below the checkpoint folder for a job's own tables."""
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+        root = jdir.get() if jdir.isDefined() else None
+    if not root:
+        raise ValueError("set spark.checkpoint.dir to a shared folder for this job's tables")
+    return f"{root.rstrip('/')}/lumigrid-{label}-{uuid.uuid4().hex}"

@@ -1,0 +1,67 @@
+"""Versioned result tables written from ``foreachBatch``.
+
+Each micro-batch writes a complete new version of the table as Parquet under
+``<root>/v=<batch id>``; the Parquet committer's ``_SUCCESS`` file marks a
+version complete, and readers take the newest complete version. A micro-batch
+replayed after a failure rewrites the same version from the same base (the
+newest version older than it), so the result is written exactly once per batch
+and the table stays readable between batches.
+
+A table format with MERGE (Delta Lake or Apache Iceberg) replaces this when
+available; neither needs to be installed for these jobs to run.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
+class SnapshotTable:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _versions(self) -> list[int]:
+        fs, p = _fs(self.spark, self.root)
+        if not fs.exists(p):
+            return []
+        out = []
+        for st in fs.listStatus(p):
+            name = st.getPath().getName()
+            if st.isDirectory() and name.startswith("v="):
+                done = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
+                if fs.exists(done):
+                    out.append(int(name[2:]))
+        return sorted(out)
+
+    def path_of(self, version: int) -> str:
+        return f"{self.root}/v={version:012d}"
+
+    def latest(self, before: int | None = None) -> DataFrame | None:
+        """The newest complete version (older than ``before`` when given), or None."""
+        vs = [v for v in self._versions() if before is None or v < before]
+        return self.spark.read.parquet(self.path_of(vs[-1])) if vs else None
+
+    def write(self, df: DataFrame, version: int) -> None:
+        df.write.mode("overwrite").parquet(self.path_of(version))
+
+    def read(self, empty: DataFrame) -> DataFrame:
+        """The newest complete version, or ``empty`` when none exists yet."""
+        latest = self.latest()
+        return latest if latest is not None else empty
