@@ -119,3 +119,69 @@ def approx_color_uniformity(points_uv: DataFrame, keys: Sequence[str] = PANEL, d
     agg = pts.groupBy(*keys).agg(*aggs)
     extent = F.greatest(*[F.col(f"_hi{i}") - F.col(f"_lo{i}") for i in range(directions)])
     return agg.select(*keys, extent.alias("approx_color_uniformity"))
+
+
+def position_spread(rel_cells: DataFrame) -> DataFrame:
+    """Per grid position: fleet mean and standard deviation of rel_lum and duv."""
+    return rel_cells.groupBy("pos").agg(
+        F.avg("rel_lum").alias("mean_rel_lum"),
+        F.stddev_samp("rel_lum").alias("sd_rel_lum"),
+        F.avg("duv").alias("mean_duv"),
+        F.stddev_samp("duv").alias("sd_duv"),
+    )
+
+
+def anomaly_scores(rel_cells: DataFrame, spread: DataFrame, keys: Sequence[str] = PANEL) -> DataFrame:
+    """Per panel: root-mean-square z-score of its relative luminance map and of its
+    colour-distance map against the fleet's per-position mean and spread, and
+    their quadratic mean as the overall score. Positions where the fleet shows
+    no spread are skipped. The spread table has one row per grid position, so it
+    is broadcast."""
+    s = F.broadcast(spread)
+    z_lum = F.when(F.col("sd_rel_lum") > 0, (F.col("rel_lum") - F.col("mean_rel_lum")) / F.col("sd_rel_lum"))
+    z_duv = F.when(F.col("sd_duv") > 0, (F.col("duv") - F.col("mean_duv")) / F.col("sd_duv"))
+    z = rel_cells.join(s, "pos").select(*keys, z_lum.alias("_zl"), z_duv.alias("_zd"))
+    agg = z.groupBy(*keys).agg(
+        F.count("_zl").alias("n_cells"),
+        F.sqrt(F.avg(F.col("_zl") * F.col("_zl"))).alias("lum_score"),
+        F.sqrt(F.avg(F.col("_zd") * F.col("_zd"))).alias("duv_score"),
+    )
+    overall = F.sqrt((F.coalesce(F.col("lum_score") ** 2, F.lit(0.0)) + F.coalesce(F.col("duv_score") ** 2, F.lit(0.0))) / 2)
+    return agg.withColumn("anomaly_score", overall)
+
+
+def map_vectors(rel_cells: DataFrame, size: int, keys: Sequence[str] = PANEL) -> DataFrame:
+    """keys, features: each complete panel's relative luminance map as a dense
+    vector in position order (missing cells at 1.0, the panel mean). A panel has
+    at most ``size`` cells here, so the per-panel list is bounded by the grid."""
+    from pyspark.ml.functions import array_to_vector
+
+    cells = rel_cells.select(*keys, "pos", F.coalesce(F.col("rel_lum"), F.lit(1.0)).alias("v"))
+    grouped = cells.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("pos", "v"))).alias("_m"))
+    arr = F.transform(F.sequence(F.lit(0).cast("long"), F.lit(size - 1).cast("long")), lambda p: F.coalesce(F.element_at("_m", p), F.lit(1.0)))
+    return grouped.select(*keys, array_to_vector(arr).alias("features"))
+
+
+def pattern_clusters(vectors: DataFrame, k: int = 4, seed: int = 7, keys: Sequence[str] = PANEL) -> DataFrame:
+    """Group maps into k families with k-means (Spark ML, distributed); returns
+    keys, cluster, distance to the family centre and the family's size."""
+    from pyspark.ml.clustering import KMeans
+
+    n = vectors.count()
+    if n == 0:
+        return vectors.select(*keys, F.lit(None).cast("int").alias("cluster"), F.lit(None).cast("double").alias("distance"), F.lit(None).cast("long").alias("cluster_size")).limit(0)
+    model = KMeans(k=min(k, n), seed=seed, featuresCol="features", predictionCol="cluster", maxIter=50).fit(vectors)
+    centres = model.clusterCenters()
+    spark = vectors.sparkSession
+    centre_df = spark.createDataFrame(
+        [(i, [float(x) for x in c]) for i, c in enumerate(centres)], "cluster int, centre array<double>"
+    )
+    from pyspark.ml.functions import vector_to_array
+
+    assigned = model.transform(vectors).select(*keys, F.col("cluster").cast("int"), vector_to_array("features").alias("_f"))
+    # At most k centres: broadcast.
+    with_centre = assigned.join(F.broadcast(centre_df), "cluster")
+    dist = F.sqrt(F.aggregate(F.zip_with("_f", "centre", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x))
+    out = with_centre.select(*keys, "cluster", dist.alias("distance"))
+    sizes = out.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return out.join(F.broadcast(sizes), "cluster").select(*keys, "cluster", "distance", "cluster_size")

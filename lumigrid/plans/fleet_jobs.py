@@ -181,3 +181,27 @@ def reading_quality_audit(spark: SparkSession, root: str) -> DataFrame:
         late.alias("late"),
         (F.col("_last_arrival") > F.col("c.ingested_at")).alias("stale_arrival"),
     )
+
+
+def panel_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How unusual each complete panel's luminance and colour maps are against the
+    fleet: per-position z-scores against all complete panels, as root-mean-square
+    scores per map and overall."""
+    rel = _relative_cells(analysis(spark, root))
+    return fleet.anomaly_scores(rel, fleet.position_spread(rel)).select(
+        "panel_id", "n_cells", "lum_score", "duv_score", "anomaly_score"
+    )
+
+
+def panel_pattern_clusters(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
+    """Families of similar relative luminance maps among complete panels (k-means)."""
+    a = analysis(spark, root)
+    rel = _relative_cells(a)
+    vectors = staging_vectors(fleet.map_vectors(rel, 135))
+    return fleet.pattern_clusters(vectors, k)
+
+
+def staging_vectors(df: DataFrame) -> DataFrame:
+    from lumigrid.plans import staging
+
+    return staging.stage(df, "map-vectors") if staging.checkpoint_dir(df) else df.cache()
