@@ -198,3 +198,13 @@ def position_sample(spark: SparkSession, root: str) -> DataFrame:
     """Up to 20 evenly spaced points per panel in vertical order, ends included."""
     a = analysis(spark, root)
     return series.position_sample(a.enriched, a.reference.select("panel_id", "n_points"))
+
+
+def interpolate(spark: SparkSession, root: str) -> DataFrame:
+    """Curves through the knots of ``trend_knots``, sampled 300 times between each
+    curve's ``trend_bounds``."""
+    from lumigrid.operators import trends
+
+    knots = read_table(spark, root, "trend_knots")
+    bounds = read_table(spark, root, "trend_bounds")
+    return trends.interpolate(knots, bounds).select("series_id", "sample_idx", "t", "lum", "duv")
