@@ -18,10 +18,13 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from lumigrid.functions.numeric import is_finite
+from lumigrid.operators.blocked_spline import sample_long_curves
 from lumigrid.operators.spline import evaluate, sample_positions
 
 PANEL = ("panel_id",)
 SAMPLES = 300
+# Curves with more knots than this are solved in blocks of this many knots.
+LONG_CURVE_KNOTS = 2048
 _SAMPLED = T.StructType([T.StructField(n, T.ArrayType(T.DoubleType())) for n in ("x", "lum", "duv")])
 
 
@@ -85,19 +88,37 @@ def interpolate(knots: DataFrame, bounds: DataFrame, samples_key: str = "series_
 
 
 def horizontal_trend(
-    points: DataFrame, rows: DataFrame, errors: DataFrame, span: DataFrame, keys: Sequence[str] = PANEL
+    points: DataFrame,
+    rows: DataFrame,
+    errors: DataFrame,
+    span: DataFrame,
+    keys: Sequence[str] = PANEL,
+    long_curve: int = LONG_CURVE_KNOTS,
 ) -> DataFrame:
     """Row-mean curves against point number.
 
     points: with row_idx, row_avg_lum, row_avg_duv; rows: row knots; errors:
     failing keys; span: keys, lo = min(name), hi = max(name). Two or more knots:
     300 samples from lo to hi. One knot: one row per point at t = name with the
-    row means.
+    row means. A curve has one knot per grid row, so a panel with very many
+    points has a long curve: curves of more than ``long_curve`` knots (with
+    consecutive rows) are solved in blocks of that size across tasks
+    (:mod:`lumigrid.operators.blocked_spline`); the others are fitted whole.
     """
-    ok_rows = rows.join(errors, list(keys), "left_anti")
-    gathered = gather_knots(ok_rows, keys, F.col("row_idx"))
-    multi = gathered.where(F.col("n_knots") >= 2).join(span, list(keys))
+    k = list(keys)
+    ok_rows = rows.join(errors, k, "left_anti")
+    sizes = ok_rows.groupBy(*k).agg(
+        F.count(F.lit(1)).alias("m"), F.min("row_idx").alias("_lo"), F.max("row_idx").alias("_hi")
+    )
+    long_keys = sizes.where((F.col("m") > long_curve) & (F.col("_hi") - F.col("_lo") + 1 == F.col("m")))
+    short_rows = ok_rows.join(long_keys.select(*k), k, "left_anti")
+    gathered = gather_knots(short_rows, keys, F.col("row_idx"))
+    multi = gathered.where(F.col("n_knots") >= 2).join(span, k)
     sampled = sample_curves(multi, keys)
+    long_knots = ok_rows.join(long_keys, k).select(
+        *k, (F.col("row_idx") - F.col("_lo")).alias("idx"), "t", "lum", "duv", "m"
+    )
+    sampled = sampled.unionByName(sample_long_curves(long_knots, span, k, long_curve))
     single_keys = gathered.where(F.col("n_knots") == 1).select(*keys)
     single = points.join(single_keys, list(keys), "left_semi").select(
         *keys,

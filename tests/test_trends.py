@@ -116,3 +116,19 @@ def test_panel_trends_against_pandas(spark, data_dir):
             assert len(vp) == len(p)
         checked += 1
     assert checked > 5
+
+
+def test_blocked_solution_matches_whole_fit(spark, data_dir):
+    """Curves split into blocks of a few knots give the same samples as whole fits."""
+    from lumigrid.operators import trends
+
+    root = os.path.join(data_dir, "sf0.001")
+    a = J.analysis(spark, root)
+    span = a.reference.selectExpr("panel_id", "min_name AS lo", "max_name AS hi")
+    whole = trends.horizontal_trend(a.row_averaged, a.rows, a.errors, span, long_curve=10**9).toPandas()
+    blocked = trends.horizontal_trend(a.row_averaged, a.rows, a.errors, span, long_curve=4).toPandas()
+    assert len(whole) == len(blocked) > 0
+    m = whole.merge(blocked, on=["panel_id", "sample_idx"], suffixes=("", "_b"))
+    assert len(m) == len(whole)
+    for c in ("t", "lum", "duv"):
+        assert np.allclose(m[c], m[c + "_b"], rtol=1e-9, atol=1e-12), c
