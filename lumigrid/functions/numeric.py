@@ -88,12 +88,13 @@ def exact_mean(c: Column) -> Column:
     on summation order or partitioning (a double sum can be one unit in the last
     place off, which shows when the mean is printed at a rounding tie).
 
-    Values are taken at 12 decimals; a column holding infinities falls back to the
-    double mean.
+    Values are taken at 12 decimals. When a value does not fit (an infinity or a
+    magnitude beyond 10**26) or the sum overflows, the double mean is used.
     """
-    dec = F.avg(c.try_cast("decimal(38,12)")).cast("double")
-    has_inf = F.max(F.abs(c)) == F.lit(float("inf"))
-    return F.when(has_inf, F.avg(c)).otherwise(dec)
+    as_dec = c.try_cast("decimal(38,12)")
+    dec = F.try_avg(as_dec).cast("double")
+    fits = (F.count(as_dec) == F.count(c)) & dec.isNotNull()
+    return F.when(fits, dec).otherwise(F.avg(c))
 
 
 def floor_div(a: Column, b: Column) -> Column:

@@ -288,7 +288,7 @@ def sample_long_curves(knots: DataFrame, span: DataFrame, keys: Sequence[str], b
         *keys,
         F.col("sample_idx").cast("int"),
         F.col("_s.x").alias("x"),
-        F.element_at("blocks", (F.col("_s.pos") + 1).cast("int")).alias("block"),
+        F.try_element_at("blocks", (F.col("_s.pos") + 1).cast("int")).alias("block"),
     )
     # Fresh column identities: both sides descend from the same block table.
     eval_knots = eval_knots.toDF(*eval_knots.columns)

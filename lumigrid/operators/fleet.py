@@ -57,7 +57,7 @@ def uniformity_outliers(summary: DataFrame, threshold: float = -3.0) -> DataFram
     median = exact_median(valued, "uniformity_pct").select("median").scalar()
     dev = valued.select(F.abs(F.col("uniformity_pct") - median).alias("d"))
     mad = exact_median(dev, "d").select("median").scalar()
-    z = (F.col("uniformity_pct") - median) / mad
+    z = F.try_divide(F.col("uniformity_pct") - median, mad)
     return valued.where((mad != 0) & (z < threshold)).select(
         "panel_id",
         "uniformity_pct",
@@ -158,7 +158,7 @@ def map_vectors(rel_cells: DataFrame, size: int, keys: Sequence[str] = PANEL) ->
 
     cells = rel_cells.select(*keys, "pos", F.coalesce(F.col("rel_lum"), F.lit(1.0)).alias("v"))
     grouped = cells.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("pos", "v"))).alias("_m"))
-    arr = F.transform(F.sequence(F.lit(0).cast("long"), F.lit(size - 1).cast("long")), lambda p: F.coalesce(F.element_at("_m", p), F.lit(1.0)))
+    arr = F.transform(F.sequence(F.lit(0).cast("long"), F.lit(size - 1).cast("long")), lambda p: F.coalesce(F.try_element_at("_m", p), F.lit(1.0)))
     return grouped.select(*keys, array_to_vector(arr).alias("features"))
 
 

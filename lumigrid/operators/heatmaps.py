@@ -67,7 +67,7 @@ def heatmap_matrix(cells: DataFrame, grid: Grid = DEFAULT_GRID, keys: Sequence[s
         F.sequence(F.lit(0).cast("long"), F.col("_r") - 1),
         lambda r: F.transform(
             F.sequence(F.lit(0).cast("long"), F.col("_c") - 1),
-            lambda c: F.element_at(F.col("_cells"), r * F.col("_c") + c),
+            lambda c: F.try_element_at(F.col("_cells"), r * F.col("_c") + c),
         ),
     )
     return grouped.select(*keys, "metric", matrix.alias("matrix"))

@@ -64,7 +64,7 @@ def with_header(files: DataFrame) -> DataFrame:
     found = F.array_position(F.transform("lines", lambda l: l.startswith("Name")), F.lit(True))
     header_idx = F.when(found > 0, found - 1).otherwise(F.lit(0)).cast("int")
     d = d.withColumn("header_idx", header_idx)
-    header = F.coalesce(F.element_at("lines", F.col("header_idx") + 1), F.lit(""))
+    header = F.coalesce(F.try_element_at("lines", F.col("header_idx") + 1), F.lit(""))
     d = d.withColumn("_header_fields", csv_fields(header))
     columns = F.when(F.size("lines") == 0, F.array().cast("array<string>")).otherwise(
         F.transform("_header_fields", strip)
@@ -121,9 +121,9 @@ def extra_fields(columns: Column, fields: Column) -> Column:
         F.filter(
             idx,
             lambda i: (i <= F.size(columns))
-            & ~F.element_at(columns, i).isin(*REQUIRED)
-            & (F.array_position(columns, F.element_at(columns, i)) == i),
+            & ~F.try_element_at(columns, i).isin(*REQUIRED)
+            & (F.array_position(columns, F.try_element_at(columns, i)) == i),
         ),
-        lambda i: F.struct(F.element_at(columns, i).alias("key"), F.get(fields, i - 1).alias("value")),
+        lambda i: F.struct(F.try_element_at(columns, i).alias("key"), F.get(fields, i - 1).alias("value")),
     )
     return F.map_from_entries(entries)
