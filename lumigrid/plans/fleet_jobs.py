@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lumigrid.operators import fleet, heatmaps, hull, points as P, stats
 from lumigrid.plans.analysis import PanelAnalysis
-from lumigrid.plans.panel_jobs import analysis
+from lumigrid.plans.panel_jobs import analysis, current_readings
 from lumigrid.sources.readings import current_deliveries, delivery_points
 from lumigrid.sources.tables import read_table
 
@@ -68,8 +68,7 @@ def panel_deviation_from_fleet(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_color_uniformity(spark: SparkSession, root: str) -> DataFrame:
     """Colour uniformity within 1% from projected extents in 12 directions (one aggregate pass)."""
-    a = analysis(spark, root)
-    return fleet.approx_color_uniformity(P.with_uv(a.points))
+    return fleet.approx_color_uniformity(P.with_uv(current_readings(spark, root)))
 
 
 def approx_duv_p95(spark: SparkSession, root: str) -> DataFrame:
