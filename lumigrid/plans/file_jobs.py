@@ -144,13 +144,11 @@ def ingest(headed: DataFrame, out_dir: str) -> DataFrame:
     out = out_dir.rstrip("/")
     headed = staging.stage(headed.drop("content", "lines"), "files-headed")
     errors = staging.stage(file_errors(headed), "file-errors")
-    errors.join(headed.select(F.col("path").alias("panel_id"), "modification_time"), "panel_id").write.mode(
-        "overwrite"
-    ).parquet(f"{out}/quarantine")
-    status_of(headed, errors).write.mode("overwrite").parquet(f"{out}/batch_status")
+    errors.join(headed.select(F.col("path").alias("panel_id"), "modification_time"), "panel_id").write.mode("errorifexists").parquet(f"{out}/quarantine")
+    status_of(headed, errors).write.mode("errorifexists").parquet(f"{out}/batch_status")
     good = headed.join(errors.select(F.col("panel_id").alias("path")), "path", "left_anti")
     points = _points(_lines(good)).select("panel_id", "pos", "name", "lum", "cie_x", "cie_y")
-    points.write.mode("overwrite").parquet(f"{out}/points")
+    points.write.mode("errorifexists").parquet(f"{out}/points")
     return headed.sparkSession.read.parquet(f"{out}/points")
 
 

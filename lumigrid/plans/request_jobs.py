@@ -203,14 +203,12 @@ def analysis_request_run(spark: SparkSession, root: str, out_dir: str | None = N
     if out_dir is None:
         out_dir = staging.work_folder(spark, "analysis-run")
     out = out_dir.rstrip("/")
-    b.status.write.mode("overwrite").parquet(f"{out}/batch_status")
-    b.per_request(a.enriched).drop("include_trend").write.mode("overwrite").parquet(f"{out}/enriched_points")
-    b.per_request(a.rows).drop("include_trend").write.mode("overwrite").parquet(f"{out}/row_profile")
-    b.per_request(a.columns).drop("include_trend").write.mode("overwrite").parquet(f"{out}/column_profile")
-    b.per_request(_trends(b)).where(F.coalesce(F.col("include_trend"), F.lit(True))).drop("include_trend").write.mode(
-        "overwrite"
-    ).parquet(f"{out}/trends")
-    b.per_request(_request_cells(a)).drop("include_trend").write.mode("overwrite").parquet(f"{out}/heatmaps")
+    b.status.write.mode("errorifexists").parquet(f"{out}/batch_status")
+    b.per_request(a.enriched).drop("include_trend").write.mode("errorifexists").parquet(f"{out}/enriched_points")
+    b.per_request(a.rows).drop("include_trend").write.mode("errorifexists").parquet(f"{out}/row_profile")
+    b.per_request(a.columns).drop("include_trend").write.mode("errorifexists").parquet(f"{out}/column_profile")
+    b.per_request(_trends(b)).where(F.coalesce(F.col("include_trend"), F.lit(True))).drop("include_trend").write.mode("errorifexists").parquet(f"{out}/trends")
+    b.per_request(_request_cells(a)).drop("include_trend").write.mode("errorifexists").parquet(f"{out}/heatmaps")
     request_reports_df = b.per_request(
         reports.luminance_report(a.luminance, GRID_KEYS).join(
             reports.color_report(a.duv_stats, a.color_uniformity, GRID_KEYS).select(
@@ -222,7 +220,7 @@ def analysis_request_run(spark: SparkSession, root: str, out_dir: str | None = N
             "left",
         )
     ).drop("include_trend")
-    request_reports_df.write.mode("overwrite").parquet(f"{out}/reports")
+    request_reports_df.write.mode("errorifexists").parquet(f"{out}/reports")
     summary = _summary(b)
-    summary.write.mode("overwrite").parquet(f"{out}/summary")
+    summary.write.mode("errorifexists").parquet(f"{out}/summary")
     return spark.read.parquet(f"{out}/summary")

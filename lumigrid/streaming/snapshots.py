@@ -1,11 +1,12 @@
 """Versioned result tables written from ``foreachBatch``.
 
 Each micro-batch writes a complete new version of the table as Parquet under
-``<root>/v=<batch id>``; the Parquet committer's ``_SUCCESS`` file marks a
-version complete, and readers take the newest complete version. A micro-batch
-replayed after a failure rewrites the same version from the same base (the
-newest version older than it), so the result is written exactly once per batch
-and the table stays readable between batches.
+``<root>/v=<batch id>-<unique suffix>``; the Parquet committer's ``_SUCCESS``
+file marks a version complete, and readers take the newest complete version. A
+micro-batch replayed after a failure writes its version again, from the same base
+(the newest version older than it), into a new folder; both copies hold the same
+rows, so the result counts once per batch and the table stays readable between
+batches. Nothing already written is deleted.
 
 A table format with MERGE (Delta Lake or Apache Iceberg) replaces this when
 available; neither needs to be installed for these jobs to run.
@@ -13,6 +14,8 @@ available; neither needs to be installed for these jobs to run.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -47,19 +50,16 @@ class SnapshotTable:
             if st.isDirectory() and name.startswith("v="):
                 done = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
                 if fs.exists(done):
-                    out.append(int(name[2:]))
+                    out.append((int(name[2:].split("-")[0]), name))
         return sorted(out)
 
-    def path_of(self, version: int) -> str:
-        return f"{self.root}/v={version:012d}"
-
     def latest(self, before: int | None = None) -> DataFrame | None:
         """The newest complete version (older than ``before`` when given), or None."""
-        vs = [v for v in self._versions() if before is None or v < before]
-        return self.spark.read.parquet(self.path_of(vs[-1])) if vs else None
+        vs = [v for v in self._versions() if before is None or v[0] < before]
+        return self.spark.read.parquet(f"{self.root}/{vs[-1][1]}") if vs else None
 
     def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(self.path_of(version))
+        df.write.mode("errorifexists").parquet(f"{self.root}/v={version:012d}-{uuid.uuid4().hex}")
 
     def read(self, empty: DataFrame) -> DataFrame:
         """The newest complete version, or ``empty`` when none exists yet."""
