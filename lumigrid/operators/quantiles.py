@@ -24,9 +24,9 @@ def exact_median(values: DataFrame, col: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("_v", [max(0.0, 0.5 - spread), min(1.0, 0.5 + spread)], ACCURACY).alias("b"),
     )
-    n = stats.select("n").scalar()
-    lo = stats.select(F.col("b")[0]).scalar()
-    hi = stats.select(F.col("b")[1]).scalar()
+    # One scalar subquery carries the count and both bracket ends.
+    st = stats.select(F.struct(F.col("n").alias("n"), F.col("b")[0].alias("lo"), F.col("b")[1].alias("hi"))).scalar()
+    n, lo, hi = st["n"], st["lo"], st["hi"]
     below = v.where(F.col("_v") < lo).agg(F.count(F.lit(1))).scalar()
     inside = v.where((F.col("_v") >= lo) & (F.col("_v") <= hi)).groupBy("_v").agg(F.count(F.lit(1)).alias("m"))
     # The bracket holds about 4 n / accuracy values, so this window stays small.
