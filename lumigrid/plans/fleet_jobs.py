@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumigrid.operators import fleet, heatmaps, hull, points as P, stats
+from lumigrid.plans import staging
 from lumigrid.plans.analysis import PanelAnalysis
 from lumigrid.plans.panel_jobs import analysis, current_readings
 from lumigrid.sources.readings import current_deliveries, delivery_points
@@ -196,11 +197,5 @@ def panel_pattern_clusters(spark: SparkSession, root: str, k: int = 4) -> DataFr
     """Families of similar relative luminance maps among complete panels (k-means)."""
     a = analysis(spark, root)
     rel = _relative_cells(a)
-    vectors = staging_vectors(fleet.map_vectors(rel, 135))
+    vectors = staging.stage(fleet.map_vectors(rel, 135), "map-vectors")
     return fleet.pattern_clusters(vectors, k)
-
-
-def staging_vectors(df: DataFrame) -> DataFrame:
-    from lumigrid.plans import staging
-
-    return staging.stage(df, "map-vectors") if staging.checkpoint_dir(df) else df.cache()
