@@ -16,10 +16,12 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumigrid.llm import words as W
@@ -29,7 +31,7 @@ from lumigrid.plans.staging import stage
 SHINGLE_WORDS = 5
 SIMILARITY = 75  # percent of the union
 BANDS, ROWS = 48, 4
-BITMAP_WORDS = 16  # of 64 bits
+BITMAP_WORDS = 8  # of 64 bits
 
 
 def shingle_sets(column: pa.Array, shingle_words: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -88,27 +90,24 @@ def _sets(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(collect, f"id {id_type}, shingles array<long>")
 
 
-def _reaches(overlap: str) -> str:
-    return f"100 * {overlap} >= {SIMILARITY} * (n_a + n_b - {overlap})"
+def _differing(a: str, b: str) -> Column:
+    """Bits that differ between two documents of a tile."""
+    return reduce(add, [F.bit_count(F.col(f"{a}.bitmap")[k].bitwiseXOR(F.col(f"{b}.bitmap")[k])) for k in range(BITMAP_WORDS)])
 
 
-def _both(pairs: DataFrame, table: DataFrame) -> DataFrame:
-    """Join the columns of ``table`` to both ends of the pairs, with the suffixes _a and _b."""
-    for end in ("a", "b"):
-        pairs = pairs.join(table.select(F.col("id").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in table.columns if c != "id"]), end)
-    return pairs
-
-
-def _possible(pairs: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """Pairs whose bitmaps leave room for enough overlap, with the number of differing bits."""
-    bits = "aggregate(zip_with(bitmap_a, bitmap_b, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)"
-    bounded = _both(pairs, bitmaps).withColumn("differing", F.expr(bits))
-    return bounded.where(_reaches("((n_a + n_b - differing) div 2)")).select("a", "b", "differing", "n_a", "n_b")
+def _possible(a: str, b: str) -> Column:
+    """Whether the differing bits leave room for enough overlap. As a join condition it keeps other pairs from being made."""
+    most = (F.col(f"{a}.n") + F.col(f"{b}.n") - _differing(a, b)) / 2
+    return 100 * most >= SIMILARITY * (F.col(f"{a}.n") + F.col(f"{b}.n") - most)
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    shared = _both(pairs, sets).withColumn("shared", F.size(F.array_intersect("shingles_a", "shingles_b")))
-    return shared.where(_reaches("shared")).select("a", "b")
+    """The pairs (a, b) whose shingle arrays share enough."""
+    for end in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("id").alias(end), F.col("shingles").alias(f"shingles_{end}")), end)
+    shared = pairs.withColumn("shared", F.size(F.array_intersect("shingles_a", "shingles_b")))
+    union = F.size("shingles_a") + F.size("shingles_b") - F.col("shared")
+    return shared.where(100 * F.col("shared") >= SIMILARITY * union).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -122,30 +121,31 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     signed = stage(_signatures(docs), "signatures")
     copies = signed.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first"))
     firsts = stage(signed.join(copies.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"), "first-copies")
-    bitmaps = firsts.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "bitmap")
-
-    keyed = firsts.select(F.explode("keys").alias("key"), F.struct(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n")).alias("doc")).repartition("key")
-    shared = keyed.groupBy("key").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low <> high").select("key")
+    keyed = firsts.select(F.explode("keys").alias("key"), "doc_id", F.col("n_shingles").alias("n")).repartition("key")
+    seen = F.struct("doc_id", "n")
+    shared = keyed.groupBy("key").agg(F.min(seen).alias("low"), F.max(seen).alias("high")).where("low <> high").select("key")
     # Sizes of linked documents differ by a third at most, so each meets its own band and the next.
-    band = F.floor(F.log(F.col("doc.n").cast("double")) / np.log(100 / SIMILARITY) + 1e-9)
-    tiles = keyed.join(shared, "key").select(F.explode(F.array(band, band + 1)).alias("band"), "key", "doc.id")
-    tiles = stage(tiles, "tiles")
-    sets = stage(_sets(docs.join(tiles.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")), "shingles")
+    band = F.floor(F.log(F.col("n").cast("double")) / np.log(100 / SIMILARITY) + 1e-9)
+    tiles = keyed.join(shared, "key").select("doc_id", "key", F.explode(F.array(band, band + 1)).alias("band"))
+    doc = F.struct(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "bitmap")
+    tiles = stage(tiles.join(firsts, "doc_id").select("key", "band", doc.alias("doc")), "tiles")
+    sets = stage(_sets(docs.join(tiles.select(F.col("doc.id").alias("doc_id")).distinct(), "doc_id", "left_semi")), "shingles")
 
     tile = ["key", "band"]
-    hubs = tiles.groupBy(*tile).agg(F.min("id").alias("a"))
-    pairs = tiles.join(hubs, tile).where("a <> id").select("a", F.col("id").alias("b")).distinct()
-    nearest = _possible(pairs, bitmaps).groupBy("b").agg(F.min(F.struct("differing", "a", "n_a", "n_b")).alias("hub")).select("b", "hub.*")
-    links = stage(_linked(nearest, sets), "hub-links")
+    hubs = tiles.groupBy(*tile).agg(F.min("doc").alias("hub"))
+    pairs = tiles.join(hubs, tile).where((F.col("doc.id") != F.col("hub.id")) & _possible("doc", "hub"))
+    nearest = pairs.groupBy(F.col("doc.id").alias("b")).agg(F.min(F.struct(_differing("doc", "hub"), "hub.id")).alias("hub"))
+    links = stage(_linked(nearest.select(F.col("hub.id").alias("a"), "b"), sets), "hub-links")
 
     groups = components(links)
-    member = F.struct(F.col("id"), F.coalesce("component_id", "id").alias("of"))
-    grouped = stage(tiles.join(groups, "id", "left").select(*tile, member.alias("doc")), "grouped-tiles")
-    main = grouped.groupBy(*tile).agg(F.min("doc").alias("hub"), F.min("doc.of").alias("low"), F.max("doc.of").alias("high")).where("low <> high")
-    apart = grouped.join(main.select(*tile, F.col("hub.of").alias("main")), tile).where("doc.of <> main").select(*tile, F.col("doc").alias("other"))
-    rest = apart.join(grouped, tile).where("other.of <> doc.of")
+    grouped = tiles.join(groups, F.col("doc.id") == F.col("id"), "left").select(*tile, "doc", F.coalesce("component_id", "doc.id").alias("of"))
+    grouped = stage(grouped, "grouped-tiles")
+    main = grouped.groupBy(*tile).agg(F.min(F.struct("doc.id", "of")).alias("hub"), F.min("of").alias("low"), F.max("of").alias("high"))
+    main = main.where("low <> high").select(*tile, F.col("hub.of").alias("main"))
+    apart = grouped.join(main, tile).where("of <> main").select(*tile, F.col("doc").alias("other"), F.col("of").alias("other_of"))
+    rest = apart.join(grouped, tile).where((F.col("other_of") != F.col("of")) & _possible("doc", "other"))
     rest = rest.select(F.least("other.id", "doc.id").alias("a"), F.greatest("other.id", "doc.id").alias("b")).distinct()
-    more = _linked(_possible(rest, bitmaps), sets)
+    more = _linked(rest, sets)
 
     groups = components(links.union(more)).select(F.col("id").alias("first"), "component_id")
     named = copies.join(groups, "first", "left").select("digest", F.coalesce("component_id", "first").alias("component_id"))
