@@ -88,12 +88,13 @@ def exact_mean(c: Column) -> Column:
     on summation order or partitioning (a double sum can be one unit in the last
     place off, which shows when the mean is printed at a rounding tie).
 
-    Values are taken at 12 decimals. When a value does not fit (an infinity or a
-    magnitude beyond 10**26) or the sum overflows, the double mean is used.
+    The decimals hold 12 places. When a value would change in them (a very small or
+    very precise one, an infinity, a magnitude beyond 10**26) or the sum overflows,
+    the double mean is used.
     """
     as_dec = c.try_cast("decimal(38,12)")
     dec = F.try_avg(as_dec).cast("double")
-    fits = (F.count(as_dec) == F.count(c)) & dec.isNotNull()
+    fits = (F.count_if(as_dec.cast("double") == c) == F.count(c)) & dec.isNotNull()
     return F.when(fits, dec).otherwise(F.avg(c))
 
 

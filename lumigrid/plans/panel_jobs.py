@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lumigrid.functions.numeric import round_half_even_scaled
 from lumigrid.operators import points as P
 from lumigrid.operators import heatmaps, reports, series, stats
+from lumigrid.plans import staging
 from lumigrid.plans.analysis import PanelAnalysis
 from lumigrid.sources.readings import current_points as _current_points
 from lumigrid.sources.tables import read_table
@@ -21,13 +22,23 @@ def current_readings(spark: SparkSession, root: str) -> DataFrame:
     return _current_points(read_table(spark, root, "readings"))
 
 
-def analysis(spark: SparkSession, root: str) -> PanelAnalysis:
-    return PanelAnalysis(current_readings(spark, root))
+def analysis(spark: SparkSession, root: str, staged: bool = True, extra: bool = False) -> PanelAnalysis:
+    """The current points' analysis. Jobs that need one result of it alone set
+    ``staged`` to False: they are one lazy plan and write nothing. The long free
+    text in ``extra`` is left out unless asked for."""
+    points = current_readings(spark, root)
+    return PanelAnalysis(points if extra else points.drop("extra"), staged=staged)
+
+
+def single(spark: SparkSession, root: str) -> PanelAnalysis:
+    return analysis(spark, root, staged=False)
 
 
 def current_points(spark: SparkSession, root: str) -> DataFrame:
-    """Current points: per panel only its latest measurement, each point once, NaN as null."""
-    return current_readings(spark, root)
+    """Current points: per panel only its latest measurement, each point once, NaN as null.
+
+    The table is written to the shared folder and returned as read back."""
+    return staging.stage(current_readings(spark, root), "current-points")
 
 
 def chromaticity_uv(spark: SparkSession, root: str) -> DataFrame:
@@ -42,12 +53,12 @@ def grid_coordinates(spark: SparkSession, root: str) -> DataFrame:
 
 def reference_point(spark: SparkSession, root: str) -> DataFrame:
     """Each panel's reference point (the grid centre, or position 0 for short panels) and its colour."""
-    return analysis(spark, root).reference.select("panel_id", "ref_pos", "ref_name", "u_ref", "v_ref")
+    return single(spark, root).reference.select("panel_id", "ref_pos", "ref_name", "u_ref", "v_ref")
 
 
 def delta_uv(spark: SparkSession, root: str) -> DataFrame:
     """Colour distance of every point from its panel's reference point."""
-    return analysis(spark, root).with_duv.select("panel_id", "pos", "u_prime", "v_prime", "duv")
+    return single(spark, root).with_duv.select("panel_id", "pos", "u_prime", "v_prime", "duv")
 
 
 def grid_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -59,14 +70,14 @@ def grid_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def luminance_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per panel mean, maximum, minimum, range and min/max uniformity of luminance."""
-    return analysis(spark, root).luminance.select(
+    return single(spark, root).luminance.select(
         "panel_id", "avg_lum", "max_lum", "min_lum", "range_lum", "uniformity_pct"
     )
 
 
 def delta_uv_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per panel mean, maximum, minimum and range of the colour distance."""
-    return analysis(spark, root).duv_stats.select("panel_id", "avg_duv", "max_duv", "min_duv", "range_duv")
+    return single(spark, root).duv_stats.select("panel_id", "avg_duv", "max_duv", "min_duv", "range_duv")
 
 
 def color_uniformity(spark: SparkSession, root: str) -> DataFrame:
@@ -98,25 +109,26 @@ def vertical_order(spark: SparkSession, root: str) -> DataFrame:
 
 def row_profile(spark: SparkSession, root: str) -> DataFrame:
     """Horizontal knots: per grid row, mean point number, luminance and colour distance."""
-    return analysis(spark, root).rows.select("panel_id", "row_idx", "t", "lum", "duv")
+    return single(spark, root).rows.select("panel_id", "row_idx", "t", "lum", "duv")
 
 
 def column_profile(spark: SparkSession, root: str) -> DataFrame:
     """Vertical knots: per grid column, mean vertical position, luminance and colour distance."""
-    return analysis(spark, root).columns.select("panel_id", "col_idx", "t", "lum", "duv")
+    return single(spark, root).columns.select("panel_id", "col_idx", "t", "lum", "duv")
 
 
 def enriched_points(spark: SparkSession, root: str) -> DataFrame:
     """The per-point table of an analysis: colour, distance, grid place, vertical order, means."""
-    return analysis(spark, root).enriched.select(
+    points = analysis(spark, root).enriched.select(
         "panel_id", "pos", "name", "lum", "cie_x", "cie_y", "u_prime", "v_prime", "duv",
         "row_idx", "col_idx", "v_pos", "row_avg_lum", "row_avg_duv", "col_avg_lum", "col_avg_duv",
     )
+    return staging.stage(points, "enriched-points")
 
 
 def preview(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """First k points of every panel with colour, distance, grid place and row means."""
-    a = analysis(spark, root)
+    a = analysis(spark, root, extra=True)
     # The means cover whole rows, so the head is taken after they are attached.
     return a.row_averaged.where(F.col("pos") < k).select(
         "panel_id", "pos", "name", "lum", "cie_x", "cie_y", "extra", "u_prime", "v_prime", "duv",
@@ -141,7 +153,7 @@ def vertical_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def luminance_report(spark: SparkSession, root: str) -> DataFrame:
     """Luminance statistics as display text with two decimals."""
-    return reports.luminance_report(analysis(spark, root).luminance)
+    return reports.luminance_report(single(spark, root).luminance)
 
 
 def color_report(spark: SparkSession, root: str) -> DataFrame:

@@ -17,8 +17,9 @@ REQUIRED = ("Name", "Y", "x", "y")
 MISSING_TOKENS = ("NA", "N/A", "n/a", "NaN", "nan", "null", "NULL", "None", "#N/A")
 # A decimal number with optional sign and exponent, or an infinity.
 NUMBER_PATTERN = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity))$"
-# A comma with an even number of double quotes after it lies outside quotes.
-SPLIT_PATTERN = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it. Commas inside double quotes belong to the field.
+# Nothing is given back once matched, so long lines take time in proportion.
+FIELD_PATTERN = ',((?:[^",]++|"[^"]*+")*+)'
 
 
 def strip(c: Column) -> Column:
@@ -34,12 +35,12 @@ def csv_fields(line: Column) -> Column:
     with an odd number of quotes are reported as unreadable before their fields
     matter.
     """
-    fields = F.split(line, SPLIT_PATTERN, -1)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
     return F.transform(
         fields,
         lambda f: F.when(
             (F.length(f) >= 2) & f.startswith('"') & f.endswith('"'),
-            F.regexp_replace(F.regexp_extract(f, r'^"(.*)"$', 1), '""', '"'),
+            F.regexp_replace(F.substring(f, F.lit(2), F.length(f) - 2), '""', '"'),
         ).otherwise(f),
     )
 

@@ -57,14 +57,14 @@ def current_points(readings: DataFrame) -> DataFrame:
     """Current points: one row per panel and position of the panel's current delivery."""
     cur = current_deliveries(readings).select("panel_id", "ingested_at", "min_pos", "max_pos")
     joined = attach(readings, cur, ["panel_id", "ingested_at"], keep_bucket=True).select(*POINT_COLUMNS, BUCKET)
-    # Rows equal in panel, arrival and position are exact copies, so a plain
-    # distinct drops them with a hash aggregate. The join output is already
-    # clustered on (panel_id, ingested_at, bucket), a subset of the distinct
-    # keys, so this needs no further shuffle.
-    deduped = joined.distinct().drop(BUCKET)
+    # Rows equal in panel, arrival and position are exact copies. Other columns are
+    # no keys, so those that a result does not use are never read. The join output
+    # is already clustered on (panel_id, ingested_at, bucket), a subset of the keys,
+    # so this needs no further shuffle.
+    deduped = joined.dropDuplicates(["panel_id", "ingested_at", "pos", BUCKET]).drop(BUCKET)
     return clean_measures(deduped).select(*POINT_COLUMNS)
 
 
 def delivery_points(readings: DataFrame) -> DataFrame:
     """Every delivery's points, each position once (copies are exact), NaN as null."""
-    return clean_measures(readings.select(*POINT_COLUMNS).distinct()).select(*POINT_COLUMNS)
+    return clean_measures(readings.select(*POINT_COLUMNS).dropDuplicates(["panel_id", "ingested_at", "pos"])).select(*POINT_COLUMNS)

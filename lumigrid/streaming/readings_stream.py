@@ -87,18 +87,13 @@ class DailyArrivalsStream:
     """Per measurement day: deliveries, late and stale ones, distinct rows and the
     largest delay.
 
-    Exact repeats are dropped by the stream itself (a watermarked de-duplication
-    on panel, arrival time and position, whose state only spans the watermark
-    delay). Each micro-batch then adds its distinct rows per delivery to a table
-    of deliveries (one row per panel and ingested_at), and the daily view is
-    rebuilt from that table, since a newer measurement can make older
-    deliveries stale.
+    Positions of a delivery run from 0 without gaps, so its largest position tells
+    its distinct rows however often and however late they arrive. Each micro-batch
+    merges these into a table of deliveries (one row per panel and ingested_at),
+    and the daily view is rebuilt from that table, since a newer measurement can
+    make older deliveries stale.
     """
 
-    # Rows arrive in ingested_at order; copies of a row share its ingested_at, so
-    # the de-duplication state need only cover this much event time.
-    WATERMARK = "7 days"
-
     def __init__(self, spark: SparkSession, work_dir: str):
         self.spark = spark
         self.work = work_dir.rstrip("/")
@@ -107,23 +102,18 @@ class DailyArrivalsStream:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         per = batch.groupBy("panel_id", "ingested_at").agg(
-            F.max("measured_at").alias("measured_at"), F.count(F.lit(1)).alias("n_rows")
+            F.max("measured_at").alias("measured_at"), (F.max("pos") + 1).alias("n_rows")
         )
         base = self.deliveries.latest(before=batch_id)
         if base is not None:
             per = base.unionByName(per).groupBy("panel_id", "ingested_at").agg(
-                F.max("measured_at").alias("measured_at"), F.sum("n_rows").alias("n_rows")
+                F.max("measured_at").alias("measured_at"), F.max("n_rows").alias("n_rows")
             )
         self.deliveries.write(per, batch_id)
         self.days.write(daily_arrivals(self.deliveries.latest()), batch_id)
 
     def run(self, source: DataFrame) -> None:
-        distinct_rows = (
-            source.select("panel_id", "ingested_at", "measured_at", "pos")
-            .withWatermark("ingested_at", self.WATERMARK)
-            .dropDuplicatesWithinWatermark(["panel_id", "ingested_at", "pos"])
-        )
-        run_available(distinct_rows.writeStream.foreachBatch(self.process), f"{self.work}/checkpoint")
+        run_available(source.writeStream.foreachBatch(self.process), f"{self.work}/checkpoint")
 
 
 def daily_arrivals(deliveries: DataFrame) -> DataFrame:

@@ -30,3 +30,11 @@ def test_no_row_udf_or_cartesian(spark, data_dir, job):
 def test_scans_prune_columns(spark, data_dir):
     plan = _plan(FJ.approx_distinct_panels_by_arrival_day(spark, os.path.join(data_dir, "sf0.001")))
     assert "ReadSchema: struct<panel_id:string,ingested_at:timestamp>" in plan
+
+
+def test_results_read_only_their_columns(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    grid = _plan(J.grid_coordinates(spark, root))
+    assert "lum:double" not in grid and "cie_x" not in grid and "extra" not in grid
+    report = _plan(J.luminance_report(spark, root))
+    assert "readings.parquet" in report and "extra" not in report

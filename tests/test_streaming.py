@@ -93,3 +93,15 @@ def test_file_ingest_stream_equals_batch(spark, root, tmp_path):
     assert_same_rows(job.points_table(), expected_points, ["panel_id", "pos"])
     expected_errors = file_jobs.panel_errors(spark, root).toPandas()
     assert_same_rows(job.errors_table(), expected_errors, ["panel_id"])
+
+
+def test_deliveries_months_late_are_counted(spark, tmp_path):
+    """Readings made up for the test: a newer delivery streams in before one two months older."""
+    schema = "panel_id string, pos long, measured_at timestamp, ingested_at timestamp"
+    job = DailyArrivalsStream(spark, str(tmp_path / "work"))
+    for day in ("2026-11-20", "2026-09-10"):
+        rows = spark.createDataFrame([("p", k % 3, day) for k in range(4)], "panel_id string, pos long, day string")
+        rows.select("panel_id", "pos", F.col("day").cast("timestamp").alias("measured_at"), F.col("day").cast("timestamp").alias("ingested_at")).write.mode("append").parquet(str(tmp_path / "live"))
+        job.run(spark.readStream.schema(schema).parquet(str(tmp_path / "live")))
+    days = {str(r.day): r.n_rows for r in job.days.latest().collect()}
+    assert days == {"2026-11-20": 3, "2026-09-10": 3}
