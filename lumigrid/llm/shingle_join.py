@@ -90,6 +90,10 @@ def _sets(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(collect, f"id {id_type}, shingles array<long>")
 
 
+def _band(size: str) -> Column:
+    return F.floor(F.log(F.col(size).cast("double")) / np.log(100 / SIMILARITY) + 1e-9)
+
+
 def _differing(a: str, b: str) -> Column:
     """Bits that differ between two documents of a tile."""
     return reduce(add, [F.bit_count(F.col(f"{a}.bitmap")[k].bitwiseXOR(F.col(f"{b}.bitmap")[k])) for k in range(BITMAP_WORDS)])
@@ -125,9 +129,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     seen = F.struct("doc_id", "n")
     shared = keyed.groupBy("key").agg(F.min(seen).alias("low"), F.max(seen).alias("high")).where("low <> high").select("key")
     # Sizes of linked documents differ by a third at most, so each meets its own band and the next.
-    band = F.floor(F.log(F.col("n").cast("double")) / np.log(100 / SIMILARITY) + 1e-9)
+    band = _band("n")
     tiles = keyed.join(shared, "key").select("doc_id", "key", F.explode(F.array(band, band + 1)).alias("band"))
-    doc = F.struct(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "bitmap")
+    doc = F.struct(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "bitmap", _band("n_shingles").alias("band"))
     tiles = stage(tiles.join(firsts, "doc_id").select("key", "band", doc.alias("doc")), "tiles")
     sets = stage(_sets(docs.join(tiles.select(F.col("doc.id").alias("doc_id")).distinct(), "doc_id", "left_semi")), "shingles")
 
@@ -143,7 +147,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     main = grouped.groupBy(*tile).agg(F.min(F.struct("doc.id", "of")).alias("hub"), F.min("of").alias("low"), F.max("of").alias("high"))
     main = main.where("low <> high").select(*tile, F.col("hub.of").alias("main"))
     apart = grouped.join(main, tile).where("of <> main").select(*tile, F.col("doc").alias("other"), F.col("of").alias("other_of"))
-    rest = apart.join(grouped, tile).where((F.col("other_of") != F.col("of")) & _possible("doc", "other"))
+    # Documents of one band share two tiles of each key; they are compared in that of their own band.
+    once = F.col("band") == F.greatest("doc.band", "other.band")
+    rest = apart.join(grouped, tile).where((F.col("other_of") != F.col("of")) & once & _possible("doc", "other"))
     rest = rest.select(F.least("other.id", "doc.id").alias("a"), F.greatest("other.id", "doc.id").alias("b")).distinct()
     more = _linked(rest, sets)
 
