@@ -1,12 +1,11 @@
 """Colour uniformity: the largest u'v' distance between any two points of a panel.
 
 The farthest pair of a point set lies on its convex hull, and the hull of a
-union is the hull of the parts' hulls. Points are therefore reduced level by
-level: first to the hulls of position blocks of at most 2**16 points, then of
-blocks of 2**28 points, then per panel, where the exact diameter is taken over
-the remaining hull vertices. A panel of ordinary size is a single block at every
-level; a very large panel is split across many tasks, and each level only passes
-hull vertices on. No pairs are emitted and no unbounded group is collected.
+union is the hull of the parts' hulls. Points are therefore reduced first, in
+position blocks of at most 2**20 points, to those that can be hull vertices; the
+exact diameter of a panel is taken over what its blocks leave. A panel of ordinary
+size is a single block; a very large panel is split across many tasks, and a block
+passes some dozens of points on. No pairs are emitted.
 """
 
 from __future__ import annotations
@@ -21,10 +20,9 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 PANEL = ("panel_id",)
-# Position shifts of the reduction levels: blocks of 2**16, then 2**28 points.
-LEVEL_SHIFTS = (16, 28)
-# Sets up to this size pass a level unreduced and are measured pair by pair,
-# which is cheaper than building their hull.
+# Position shift of the blocks: 2**20 points.
+BLOCK_SHIFT = 20
+# Sets up to this size are measured pair by pair, which is cheaper than building their hull.
 BRUTE_FORCE_LIMIT = 512
 
 _HULL_TYPE = T.StructType(
@@ -110,13 +108,11 @@ def diameter(u: np.ndarray, v: np.ndarray) -> float:
 def _hull_udf(us: pd.Series, vs: pd.Series) -> pd.DataFrame:
     hu, hv = [], []
     for u, v in zip(us, vs):
-        u = np.asarray(u, dtype=float)
-        v = np.asarray(v, dtype=float)
-        if len(u) > BRUTE_FORCE_LIMIT:
-            h = convex_hull(u, v)
-            u, v = h[:, 0], h[:, 1]
-        hu.append(u)
-        hv.append(v)
+        h = _prefilter(np.column_stack([np.asarray(u, dtype=float), np.asarray(v, dtype=float)]))
+        if len(h) > BRUTE_FORCE_LIMIT:
+            h = convex_hull(h[:, 0], h[:, 1])
+        hu.append(h[:, 0])
+        hv.append(h[:, 1])
     return pd.DataFrame({"hu": hu, "hv": hv})
 
 
@@ -125,17 +121,13 @@ def _diameter_udf(us: pd.Series, vs: pd.Series) -> pd.Series:
     return pd.Series([diameter(np.asarray(u, dtype=float), np.asarray(v, dtype=float)) for u, v in zip(us, vs)])
 
 
-def _reduce(points: DataFrame, keys: Sequence[str], shift: int) -> DataFrame:
-    block = F.shiftright(F.col("pos"), shift).alias("_block")
-    grouped = points.groupBy(*keys, block).agg(
-        F.min("pos").alias("pos"), F.collect_list(F.struct("u", "v")).alias("_pts")
-    )
+def _reduce(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    block = F.shiftright(F.col("pos"), BLOCK_SHIFT).alias("_block")
+    grouped = points.groupBy(*keys, block).agg(F.collect_list(F.struct("u", "v")).alias("_pts"))
     hull = grouped.select(
-        *keys,
-        "pos",
-        _hull_udf(F.transform("_pts", lambda p: p["u"]), F.transform("_pts", lambda p: p["v"])).alias("_h"),
+        *keys, _hull_udf(F.transform("_pts", lambda p: p["u"]), F.transform("_pts", lambda p: p["v"])).alias("_h")
     )
-    return hull.select(*keys, "pos", F.inline(F.arrays_zip(F.col("_h.hu").alias("u"), F.col("_h.hv").alias("v"))))
+    return hull.select(*keys, F.inline(F.arrays_zip(F.col("_h.hu").alias("u"), F.col("_h.hv").alias("v"))))
 
 
 def color_uniformity(points_uv: DataFrame, keys: Sequence[str] = PANEL) -> DataFrame:
@@ -146,9 +138,7 @@ def color_uniformity(points_uv: DataFrame, keys: Sequence[str] = PANEL) -> DataF
     pts = points_uv.where(F.col("u_prime").isNotNull() & F.col("v_prime").isNotNull()).select(
         *keys, "pos", F.col("u_prime").alias("u"), F.col("v_prime").alias("v")
     )
-    for shift in LEVEL_SHIFTS:
-        pts = _reduce(pts, keys, shift)
-    final = pts.groupBy(*keys).agg(F.collect_list(F.struct("u", "v")).alias("_pts"))
+    final = _reduce(pts, keys).groupBy(*keys).agg(F.collect_list(F.struct("u", "v")).alias("_pts"))
     return final.select(
         *keys,
         _diameter_udf(F.transform("_pts", lambda p: p["u"]), F.transform("_pts", lambda p: p["v"])).alias(

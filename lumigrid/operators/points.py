@@ -134,8 +134,7 @@ def row_stats(points: DataFrame, keys: Sequence[str] = PANEL) -> DataFrame:
 
 def column_stats(points: DataFrame, keys: Sequence[str] = PANEL) -> DataFrame:
     """Per key and grid column: count, position range, mean lum and duv, the
-    column's first vertical position (``offset``), knot t = mean v_pos, and
-    ``dense`` (the key's positions run 0 .. n-1 without gaps).
+    column's first vertical position (``offset``) and knot t = mean v_pos.
 
     Points of column c take vertical positions offset .. offset + count - 1, so
     their mean is offset + (count - 1) / 2 without ranking each point.
@@ -151,13 +150,10 @@ def column_stats(points: DataFrame, keys: Sequence[str] = PANEL) -> DataFrame:
     # At most grid-columns rows per key, so this window stays small.
     before = Window.partitionBy(*keys).orderBy("col_idx").rowsBetween(Window.unboundedPreceding, -1)
     offset = F.coalesce(F.sum("n").over(before), F.lit(0)).cast("long")
-    whole = Window.partitionBy(*keys)
-    dense = (F.min("min_pos").over(whole) == 0) & (F.max("max_pos").over(whole) == F.sum("n").over(whole) - 1)
     return agg.withColumns(
         {
             "offset": offset,
             "t": offset.cast("double") + (F.col("n") - 1).cast("double") / 2.0,
-            "dense": dense,
         }
     )
 
@@ -176,9 +172,9 @@ def with_row_averages(points: DataFrame, keys: Sequence[str] = PANEL) -> DataFra
 def with_column_info(points: DataFrame, keys: Sequence[str] = PANEL, columns: DataFrame | None = None) -> DataFrame:
     """+ col_avg_lum, col_avg_duv and v_pos (points need col_idx, row_idx, duv).
 
-    v_pos is the rank of the point in (col_idx, row_idx) order. Where a key's
-    positions run densely from 0, a column holds rows 0, 1, ... and the rank is
-    offset + row_idx; other keys are ranked with a window over their column.
+    v_pos is the rank of the point in (col_idx, row_idx) order. Positions of a
+    panel run from 0 without gaps, so a column holds rows 0, 1, ... and the rank
+    is offset + row_idx.
     """
     cols = columns if columns is not None else column_stats(points, keys)
     side = cols.select(
@@ -189,12 +185,6 @@ def with_column_info(points: DataFrame, keys: Sequence[str] = PANEL, columns: Da
         F.col("lum").alias("col_avg_lum"),
         F.col("duv").alias("col_avg_duv"),
         F.col("offset").alias("_offset"),
-        F.col("dense").alias("_dense"),
     )
     joined = attach(points, side, [*keys, "col_idx"])
-    fast = joined.filter(F.col("_dense")).withColumn("v_pos", F.col("_offset") + F.col("row_idx"))
-    w = Window.partitionBy(*keys, "col_idx").orderBy("row_idx")
-    slow = joined.filter(~F.col("_dense")).withColumn(
-        "v_pos", F.col("_offset") + F.row_number().over(w) - 1
-    )
-    return fast.unionByName(slow).withColumn("v_pos", F.col("v_pos").cast("long")).drop("_offset", "_dense")
+    return joined.withColumn("v_pos", (F.col("_offset") + F.col("row_idx")).cast("long")).drop("_offset")

@@ -97,59 +97,55 @@ def horizontal_trend(
 ) -> DataFrame:
     """Row-mean curves against point number.
 
-    points: with row_idx, row_avg_lum, row_avg_duv; rows: row knots; errors:
-    failing keys; span: keys, lo = min(name), hi = max(name). Two or more knots:
-    300 samples from lo to hi. One knot: one row per point at t = name with the
-    row means. A curve has one knot per grid row, so a panel with very many
-    points has a long curve: curves of more than ``long_curve`` knots (with
-    consecutive rows) are solved in blocks of that size across tasks
-    (:mod:`lumigrid.operators.blocked_spline`); the others are fitted whole.
+    points: keys, pos, name, row_idx; rows: row knots; errors: failing keys; span:
+    keys, lo = min(name), hi = max(name). Two or more knots: 300 samples from lo
+    to hi. One knot: one row per point at t = name with the row means. A curve has
+    one knot per grid row, so a panel with very many points has a long curve:
+    curves of more than ``long_curve`` knots are solved in blocks of that size
+    across tasks (:mod:`lumigrid.operators.blocked_spline`); the others are fitted
+    whole.
     """
     k = list(keys)
     ok_rows = rows.join(errors, k, "left_anti")
-    sizes = ok_rows.groupBy(*k).agg(
-        F.count(F.lit(1)).alias("m"), F.min("row_idx").alias("_lo"), F.max("row_idx").alias("_hi")
-    )
-    long_keys = sizes.where((F.col("m") > long_curve) & (F.col("_hi") - F.col("_lo") + 1 == F.col("m")))
+    long_keys = ok_rows.groupBy(*k).agg(F.count(F.lit(1)).alias("m")).where(F.col("m") > long_curve)
     short_rows = ok_rows.join(long_keys.select(*k), k, "left_anti")
     gathered = gather_knots(short_rows, keys, F.col("row_idx"))
     multi = gathered.where(F.col("n_knots") >= 2).join(span, k)
     sampled = sample_curves(multi, keys)
     long_knots = ok_rows.join(long_keys, k).select(
-        *k, (F.col("row_idx") - F.col("_lo")).alias("idx"), "t", "lum", "duv", "m"
+        *k, F.col("row_idx").alias("idx"), "t", "lum", "duv", "m"
     )
     sampled = sampled.unionByName(sample_long_curves(long_knots, span, k, long_curve))
-    single_keys = gathered.where(F.col("n_knots") == 1).select(*keys)
-    single = points.join(single_keys, list(keys), "left_semi").select(
-        *keys,
-        F.col("pos").cast("int").alias("sample_idx"),
-        F.col("name").alias("t"),
-        F.col("row_avg_lum").alias("lum"),
-        F.col("row_avg_duv").alias("duv"),
+    # A panel with one knot has one grid row, so the first row of every panel is all that is read.
+    means = gathered.where(F.col("n_knots") == 1).select(*k, F.col("knots")[0].alias("_mean"))
+    single = points.where(F.col("row_idx") == 0).select(*k, "pos", "name").join(means, k).select(
+        *k, F.col("pos").cast("int").alias("sample_idx"), F.col("name").alias("t"), "_mean.lum", "_mean.duv"
     )
     return sampled.unionByName(single)
 
 
-def vertical_trend(points: DataFrame, columns: DataFrame, errors: DataFrame, keys: Sequence[str] = PANEL) -> DataFrame:
+def vertical_trend(columns: DataFrame, errors: DataFrame, keys: Sequence[str] = PANEL) -> DataFrame:
     """Column-mean curves against vertical position.
 
-    points: with v_pos, col_avg_lum, col_avg_duv; columns: column knots.
-    Two or more knots: 300 samples from 0 to n - 1. One knot: one row per point
-    at t = v_pos with the column means.
+    columns: column knots with their number of points. Two or more knots: 300
+    samples from 0 to n - 1. One knot: one row per point at t = v_pos, which runs
+    from 0 to n - 1, with the column means.
     """
-    ok_cols = columns.join(errors, list(keys), "left_anti")
+    k = list(keys)
+    ok_cols = columns.join(errors, k, "left_anti")
     gathered = gather_knots(ok_cols, keys, F.col("col_idx"))
     span = columns.groupBy(*keys).agg(F.sum("n").alias("_n")).select(
         *keys, F.lit(0.0).alias("lo"), (F.col("_n") - 1).cast("double").alias("hi")
     )
-    multi = gathered.where(F.col("n_knots") >= 2).join(span, list(keys))
-    sampled = sample_curves(multi, keys)
-    single_keys = gathered.where(F.col("n_knots") == 1).select(*keys)
-    single = points.join(single_keys, list(keys), "left_semi").select(
-        *keys,
-        F.col("v_pos").cast("int").alias("sample_idx"),
-        F.col("v_pos").cast("double").alias("t"),
-        F.col("col_avg_lum").alias("lum"),
-        F.col("col_avg_duv").alias("duv"),
+    curves = gathered.join(span, k)
+    sampled = sample_curves(curves.where(F.col("n_knots") >= 2), keys)
+    # Positions are made in blocks, so that no array grows with the panel.
+    last, block = F.col("hi").cast("long"), F.lit(1 << 16).cast("long")
+    blocks = curves.where(F.col("n_knots") == 1).select(
+        *k, F.col("knots")[0].alias("_mean"), last.alias("_last"), F.explode(F.sequence(F.lit(0).cast("long"), last, block)).alias("_first")
+    )
+    places = F.sequence(F.col("_first"), F.least(F.col("_first") + block - 1, F.col("_last")))
+    single = blocks.select(*k, "_mean", F.explode(places).alias("v_pos")).select(
+        *k, F.col("v_pos").cast("int").alias("sample_idx"), F.col("v_pos").cast("double").alias("t"), "_mean.lum", "_mean.duv"
     )
     return sampled.unionByName(single)

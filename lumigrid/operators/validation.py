@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumigrid.functions.numeric import is_finite
@@ -31,28 +31,11 @@ def _unsorted(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key: True when some row's knot t is not below the next row's.
 
     Rows are compared with the next row index by an equi-join, so a key with a
-    great many rows is spread over many tasks; keys whose row indexes have gaps
-    are compared with a window instead.
+    great many rows is spread over many tasks.
     """
-    span = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("row_idx").alias("_lo"), F.max("row_idx").alias("_hi")
-    )
-    gapless = span.where(F.col("_hi") - F.col("_lo") + 1 == F.col("_n")).select(*keys)
-    gappy = span.where(F.col("_hi") - F.col("_lo") + 1 != F.col("_n")).select(*keys)
-
-    cur = rows.join(gapless, list(keys), "left_semi").select(*keys, "row_idx", F.col("t").alias("_t"))
     nxt = rows.select(*keys, (F.col("row_idx") - 1).alias("row_idx"), F.col("t").alias("_t_next"))
-    by_join = cur.join(nxt, [*keys, "row_idx"]).groupBy(*keys).agg(
-        F.bool_or(~(F.col("_t_next") > F.col("_t"))).alias("unsorted")
-    )
-    w = Window.partitionBy(*keys).orderBy("row_idx")
-    by_window = (
-        rows.join(gappy, list(keys), "left_semi")
-        .withColumn("_t_next", F.lead("t").over(w))
-        .groupBy(*keys)
-        .agg(F.bool_or(F.col("_t_next").isNotNull() & ~(F.col("_t_next") > F.col("t"))).alias("unsorted"))
-    )
-    return by_join.unionByName(by_window)
+    pairs = rows.select(*keys, "row_idx", "t").join(nxt, [*keys, "row_idx"])
+    return pairs.groupBy(*keys).agg(F.bool_or(~(F.col("_t_next") > F.col("t"))).alias("unsorted"))
 
 
 def profile_errors(rows: DataFrame, columns: DataFrame, keys: Sequence[str] = PANEL) -> DataFrame:

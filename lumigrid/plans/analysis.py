@@ -94,11 +94,11 @@ class PanelAnalysis:
     @cached_property
     def horizontal_trend(self) -> DataFrame:
         span = self.reference.select(*self.keys, F.col("min_name").alias("lo"), F.col("max_name").alias("hi"))
-        return trends.horizontal_trend(self.row_averaged, self.rows, self.errors, span, self.keys)
+        return trends.horizontal_trend(P.with_grid(self.points, self.grid), self.rows, self.errors, span, self.keys)
 
     @cached_property
     def vertical_trend(self) -> DataFrame:
-        return trends.vertical_trend(self.enriched, self.columns, self.errors, self.keys)
+        return trends.vertical_trend(self.columns, self.errors, self.keys)
 
     def summary(self) -> DataFrame:
         """One row per key: coverage, luminance and colour statistics (staged once)."""
