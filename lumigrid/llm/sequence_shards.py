@@ -33,7 +33,6 @@ SEQUENCE_TOKENS = 2048
 SHARD_SEQUENCES = 2048  # 8 MB a file
 KEY = 20
 _ROUNDS = 6
-_REMEMBERED = 300_000
 
 
 def slots(ids: np.ndarray, size: int, key: int = KEY) -> np.ndarray:
@@ -51,30 +50,15 @@ def slots(ids: np.ndarray, size: int, key: int = KEY) -> np.ndarray:
 
 
 class Encoder:
-    """Token ids of whole texts as bytes, remembering those of frequent words."""
+    """Token ids of whole texts as bytes."""
 
     def __init__(self, ranks: bytes):
         vocabulary = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
         self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=vocabulary, special_tokens={})
         self.end = np.uint16(len(vocabulary)).tobytes()  # the id after the last marks the end of a document
-        self.known: dict[str, bytes | None] = {}
-
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), np.uint16).tobytes()
 
     def __call__(self, text: str) -> bytes:
-        """The pattern always starts a new part at a space before a word, so words encode independently."""
-        first, *words = text.split(" ")
-        known = self.known
-        for word in set(words).difference(known):
-            known[word] = self._ids(" " + word) if word and not word[0].isspace() else None
-        try:
-            return self._ids(first) + b"".join(map(known.__getitem__, words))
-        except TypeError:  # white space after a space belongs together with it
-            return self._ids(text)
-        finally:
-            if len(known) > _REMEMBERED:
-                known.clear()
+        return self.encoding.encode_to_numpy(text, disallowed_special=()).astype(np.uint16).tobytes()
 
 
 def _sizes(docs: DataFrame, ranks: bytes, sequence_tokens: int) -> dict[int, int]:
