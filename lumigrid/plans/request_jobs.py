@@ -97,6 +97,18 @@ class RequestBatch:
         """Join a result keyed by (grid_cols, grid_rows, panel_id) to accepted requests."""
         return self.accepted.join(per_key, GRID_KEYS)
 
+    def points_per_request(self, per_point: DataFrame, place: str = "pos") -> DataFrame:
+        """Join a result with a row per point to accepted requests.
+
+        ``place`` numbers a panel's rows from 0; stretches of it are joined apart,
+        so a very large panel spreads over many tasks.
+        """
+        extent = self.analysis.reference.select(*GRID_KEYS, "min_pos", "max_pos")
+        side = self.accepted.join(extent, GRID_KEYS)
+        if place == "pos":
+            return attach(per_point, side, GRID_KEYS)
+        return attach(per_point.withColumn("pos", F.col(place)), side, GRID_KEYS).drop("pos")
+
 
 def select_panels(spark: SparkSession, root: str) -> DataFrame:
     """Per request the panels it analyses: all, none, or those listed that exist."""
@@ -170,7 +182,7 @@ def _series(b: RequestBatch) -> DataFrame:
     h = series.horizontal_series(a.with_duv, None, k).withColumn("direction", F.lit("horizontal"))
     v = series.vertical_series(a.enriched, None, k, labelled=False).withColumn("direction", F.lit("vertical"))
     measured = h.unionByName(v)
-    measured = b.per_request(measured)
+    measured = b.points_per_request(measured, "seq")
     tr = _trends(b)
     trend_rows = None
     for m in ("lum", "duv"):
@@ -204,7 +216,7 @@ def analysis_request_run(spark: SparkSession, root: str, out_dir: str | None = N
         out_dir = staging.work_folder(spark, "analysis-run")
     out = out_dir.rstrip("/")
     b.status.write.mode("errorifexists").parquet(f"{out}/batch_status")
-    b.per_request(a.enriched).drop("include_trend").write.mode("errorifexists").parquet(f"{out}/enriched_points")
+    b.points_per_request(a.enriched).drop("include_trend").write.mode("errorifexists").parquet(f"{out}/enriched_points")
     b.per_request(a.rows).drop("include_trend").write.mode("errorifexists").parquet(f"{out}/row_profile")
     b.per_request(a.columns).drop("include_trend").write.mode("errorifexists").parquet(f"{out}/column_profile")
     b.per_request(_trends(b)).where(F.coalesce(F.col("include_trend"), F.lit(True))).drop("include_trend").write.mode("errorifexists").parquet(f"{out}/trends")

@@ -3,9 +3,11 @@ against the single-grid jobs."""
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lumigrid.operators import keyed
 from lumigrid.plans import panel_jobs, request_jobs
 from lumigrid.plans import request_sql as S
 from tests.compare import assert_same_rows, duckdb_frame
@@ -40,3 +42,25 @@ def test_reports_on_default_grid_match_panel_reports(spark, root):
         lum.select("panel_id", F.col("average").alias("a2"), F.col("uniformity").alias("u2")), "panel_id"
     )
     assert joined.where((F.col("average") != F.col("a2")) | (F.col("uniformity") != F.col("u2"))).count() == 0
+
+
+def test_series_hold_every_point_on_the_requested_grid(spark, data_dir, monkeypatch):
+    """Panels are joined in stretches of 64 points, so ordinary ones span several."""
+    monkeypatch.setattr(keyed, "BUCKET_SHIFT", 6)
+    root = os.path.join(data_dir, "sf0.001")
+    got = request_jobs.request_series(spark, root).where("kind = 'measured' AND metric = 'lum'").toPandas()
+    requests = spark.read.parquet(f"{root}/analysis_requests.parquet").select("request_id", "grid_cols")
+    accepted = request_jobs.request_batch_status(spark, root).where("ok").select("request_id")
+    chosen = request_jobs.select_panels(spark, root).join(accepted, "request_id").join(requests, "request_id").toPandas()
+    points = panel_jobs.current_points(spark, root).select("panel_id", "pos", "name", "lum").toPandas()
+    want = chosen.merge(points, on="panel_id")
+    want["col"], want["row"] = want.pos % want.grid_cols, want.pos // want.grid_cols
+    want = want.sort_values(["request_id", "panel_id", "col", "row"])
+    want["v_pos"] = want.groupby(["request_id", "panel_id"]).cumcount()
+    for direction, seq, t in (("horizontal", "pos", "name"), ("vertical", "v_pos", "v_pos")):
+        found = got[got.direction == direction].sort_values(["request_id", "panel_id", "seq"])
+        expected = want.sort_values(["request_id", "panel_id", seq])
+        assert len(found) == len(expected) > 0
+        assert found.panel_id.tolist() == expected.panel_id.tolist() and found.seq.tolist() == expected[seq].tolist()
+        assert np.array_equal(found.t.astype(float), expected[t].astype(float), equal_nan=True)
+        assert np.array_equal(found.value.astype(float), expected.lum.astype(float), equal_nan=True)
