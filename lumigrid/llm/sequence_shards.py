@@ -1,10 +1,15 @@
 """Write a corpus as token ids in training order.
 
-Documents are tokenized and packed into sequences of equal length. A keyed
+Documents are tokenized once and packed into sequences of equal length. A keyed
 Feistel permutation with cycle-walking gives every sequence its slot in the
-training order: no sort, no random state, and the order can be computed for any
-slot. Each shard file holds a fixed range of slots at a fixed stride, so a
-reader finds any slot by arithmetic, reads on sequentially and resumes anywhere.
+training order: no sort key is drawn, and reruns agree. Slots are numbered by the
+most sequences that the texts can fill, which their sizes in bytes tell, so
+nothing has to be tokenized to learn how many there are. Some slots stay free,
+evenly spread; sequences keep the order of their slots.
+
+Each shard file holds the sequences of a fixed range of slots at a fixed stride.
+A reader goes on from any sequence of any shard by arithmetic and reads on
+sequentially.
 
 Token ids take two bytes each, the lower byte first.
 """
@@ -30,7 +35,8 @@ from lumigrid.plans.staging import work_folder
 RANKS = "byte_bpe_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SEQUENCE_TOKENS = 2048
-SHARD_SEQUENCES = 2048  # 8 MB a file
+SHARD_SLOTS = 8192  # about a quarter of them are used in English text, which makes some 8 MB a file
+MAX_WRITERS = 10_000  # tasks; beyond that many shards, a task writes several
 KEY = 20
 _ROUNDS = 6
 
@@ -61,16 +67,11 @@ class Encoder:
         return self.encoding.encode_to_numpy(text, disallowed_special=()).astype(np.uint16).tobytes()
 
 
-def _sizes(docs: DataFrame, ranks: bytes, sequence_tokens: int) -> dict[int, int]:
-    """Sequences that each partition's documents fill."""
-
-    def count(batches):
-        encode, total = Encoder(ranks), 0
-        for batch in batches:
-            total += sum(len(encode(text or "")) + 2 for text in batch.column("text").to_pylist())
-        yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId()]), pa.array([-(-total // (2 * sequence_tokens))])], ["task", "n"])
-
-    return {row.task: row.n for row in docs.mapInArrow(count, "task long, n long").collect()}
+def _most_sequences(docs: DataFrame, sequence_tokens: int) -> dict[int, int]:
+    """How many sequences each partition's documents can fill: a token has a byte or more, and each document an end mark."""
+    tokens = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + F.lit(1).cast("long"))
+    rows = docs.groupBy(F.spark_partition_id().alias("task")).agg(tokens.alias("most")).collect()  # a row per partition
+    return {row.task: -(-row.most // sequence_tokens) for row in rows}
 
 
 def _sequences(docs: DataFrame, ranks: bytes, sequence_tokens: int, sizes: dict[int, int], key: int) -> DataFrame:
@@ -81,7 +82,7 @@ def _sequences(docs: DataFrame, ranks: bytes, sequence_tokens: int, sizes: dict[
 
     def pack(batches):
         encode, task = Encoder(ranks), TaskContext.get().partitionId()
-        done, buffer, pieces = before[task], bytearray(), []
+        done, buffer, pieces = before.get(task, 0), bytearray(), []
         arrow_id = pa.int64()
 
         def batch_of(rows):
@@ -109,8 +110,8 @@ def _sequences(docs: DataFrame, ranks: bytes, sequence_tokens: int, sizes: dict[
         if buffer:
             done += 1
             yield batch_of([(bytes(buffer) + encode.end * ((stride - len(buffer)) // 2), pieces)])
-        if done != before[task] + sizes[task]:
-            raise RuntimeError("the documents changed between counting and writing; give documents that are read from files")
+        if done > before.get(task, 0) + sizes.get(task, 0):
+            raise RuntimeError("the documents changed between measuring and writing; give documents that are read from files")
 
     return docs.mapInArrow(pack, f"slot long, tokens binary, pieces array<struct<doc_id: {id_type}, part: int, at: int, n: int>>")
 
@@ -124,14 +125,15 @@ def write_shards(
     folder: str,
     ranks_file: str,
     sequence_tokens: int = SEQUENCE_TOKENS,
-    shard_sequences: int = SHARD_SEQUENCES,
+    shard_slots: int = SHARD_SLOTS,
     key: int = KEY,
 ) -> DataFrame:
     """Write all documents below a new ``folder``; returns where each document lies.
 
-    Result: a row (doc_id, part, shard, slot, at, n_tokens) for each stretch of a
-    document in one sequence, its end mark included; null and empty texts have
-    the mark alone. The last sequence of a partition is filled up with end marks.
+    Result: a row (doc_id, part, slot, shard, row, at, n_tokens) for each stretch of
+    a document in one sequence, its end mark included; null and empty texts have
+    the mark alone. ``row`` counts the sequences of a shard, ``at`` the tokens of a
+    sequence. The last sequence of a partition is filled up with end marks.
     Documents are read twice and must come from files, so that both readings see
     the same partitions. ``folder`` must be reachable by pyarrow's file systems. A
     shard appears under its name only when it is complete, so a repeated task does
@@ -140,50 +142,52 @@ def write_shards(
     with open(ranks_file, "rb") as file:
         ranks = file.read()
     docs = docs.select("doc_id", "text")
-    sizes = _sizes(docs, ranks, sequence_tokens)
-    shards = max(1, -(-sum(sizes.values()) // shard_sequences))
+    sizes = _most_sequences(docs, sequence_tokens)
+    shards = max(1, -(-sum(sizes.values()) // shard_slots))
+    per_task = -(-shards // MAX_WRITERS)
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root)
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def write(batches):
         store, root = fs.FileSystem.from_uri(folder)
-        shard, out, draft = None, None, None
+        shard, out, draft, at = None, None, None, 0
         for batch in batches:
-            rows = {name: [] for name in ("doc_id", "part", "shard", "slot", "at", "n_tokens")}
+            rows = {name: [] for name in ("doc_id", "part", "slot", "shard", "row", "at", "n_tokens")}
             for slot, tokens, pieces in zip(batch.column("slot").to_pylist(), batch.column("tokens"), batch.column("pieces").to_pylist(), strict=True):
-                if slot // shard_sequences != shard:
+                if slot // shard_slots != shard:
                     if out:
                         out.close()
                         store.move(draft, shard_path(root, shard))
-                    shard = slot // shard_sequences
+                    shard, at = slot // shard_slots, 0
                     draft = f"{root}/.draft-{shard}-{uuid.uuid4().hex}"
                     out = store.open_output_stream(draft)
                 out.write(tokens.as_buffer())
                 for piece in pieces:
-                    for name, value in (("doc_id", piece["doc_id"]), ("part", piece["part"]), ("shard", shard), ("slot", slot), ("at", piece["at"]), ("n_tokens", piece["n"])):
+                    for name, value in (("doc_id", piece["doc_id"]), ("part", piece["part"]), ("slot", slot), ("shard", shard), ("row", at), ("at", piece["at"]), ("n_tokens", piece["n"])):
                         rows[name].append(value)
-            kinds = [batch.schema.field("pieces").type.value_type.field("doc_id").type, pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int32()]
+                at += 1
+            kinds = [batch.schema.field("pieces").type.value_type.field("doc_id").type, pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32()]
             yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(rows.values(), kinds, strict=True)], list(rows))
         if out:
             out.close()
             store.move(draft, shard_path(root, shard))
 
     ordered = _sequences(docs, ranks, sequence_tokens, sizes, key)
-    ordered = ordered.repartitionById(shards, F.expr(f"cast(slot div {shard_sequences} as int)")).sortWithinPartitions("slot")
-    return ordered.mapInArrow(write, f"doc_id {id_type}, part int, shard long, slot long, at int, n_tokens int")
+    ordered = ordered.repartitionById(-(-shards // per_task), F.expr(f"cast(slot div {shard_slots * per_task} as int)")).sortWithinPartitions("slot")
+    return ordered.mapInArrow(write, f"doc_id {id_type}, part int, slot long, shard long, row int, at int, n_tokens int")
 
 
-def read_sequences(folder: str, start: int = 0, sequence_tokens: int = SEQUENCE_TOKENS, shard_sequences: int = SHARD_SEQUENCES) -> Iterator[np.ndarray]:
-    """Token ids of the sequences from slot ``start`` on, in training order."""
+def read_sequences(folder: str, shard: int = 0, row: int = 0, sequence_tokens: int = SEQUENCE_TOKENS) -> Iterator[np.ndarray]:
+    """Token ids of the sequences in training order, from the given one on."""
     store, root = fs.FileSystem.from_uri(folder)
-    shard, skip = divmod(start, shard_sequences)
-    while store.get_file_info(shard_path(root, shard)).type == fs.FileType.File:
-        with store.open_input_file(shard_path(root, shard)) as file:
-            file.seek(skip * 2 * sequence_tokens)
+    files = store.get_file_info(fs.FileSelector(root))
+    for path in sorted(f.path for f in files if f.base_name.startswith("shard-") and f.base_name >= os.path.basename(shard_path(root, shard))):
+        with store.open_input_file(path) as file:
+            if path.endswith(shard_path("", shard)):
+                file.seek(row * 2 * sequence_tokens)
             while tokens := file.read(2 * sequence_tokens):
                 yield np.frombuffer(tokens, np.uint16)
-        shard, skip = shard + 1, 0
 
 
 def training_shards(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -205,9 +205,13 @@ def test_slots_are_a_permutation():
 def test_shards_hold_every_document(spark, docs, tmp_path):
     docs.write.parquet(str(tmp_path / "docs"))
     ranks, folder = os.path.join(os.environ["TOKENIZER_DIR"], sequence_shards.RANKS), str(tmp_path / "shards")
-    index = sequence_shards.write_shards(spark.read.parquet(str(tmp_path / "docs")), folder, ranks, 64, 10).toPandas()
-    sequences = list(sequence_shards.read_sequences(folder, 0, 64, 10))
-    assert (next(sequence_shards.read_sequences(folder, 13, 64, 10)) == sequences[13]).all()
+    index = sequence_shards.write_shards(spark.read.parquet(str(tmp_path / "docs")), folder, ranks, 64, 30).toPandas()
+    places = index[["slot", "shard", "row"]].drop_duplicates().sort_values("slot").reset_index(drop=True)
+    assert places.slot.is_unique and (places.shard == places.slot // 30).all() and places.shard.nunique() > 1
+    assert (places.row == places.groupby("shard").cumcount()).all()
+    sequences = dict(zip(places.slot, sequence_shards.read_sequences(folder, sequence_tokens=64), strict=True))
+    middle = places.iloc[len(places) // 2]
+    assert (next(sequence_shards.read_sequences(folder, middle.shard, middle.row, 64)) == sequences[middle.slot]).all()
     with open(ranks, "rb") as file:
         encoding = sequence_shards.Encoder(file.read()).encoding
     for k, pieces in index.sort_values("part").groupby("doc_id"):
