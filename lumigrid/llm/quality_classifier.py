@@ -92,7 +92,8 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, ep
     """
     chosen = labels.where("label is not null and doc_id is not null").select("doc_id", F.col("label").cast("double").alias("label")).dropDuplicates(["doc_id"])
     chosen = chosen.withColumn("turn", F.xxhash64(F.col("doc_id").cast("string"))).orderBy("turn", "doc_id").limit(sample_rows)
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # at most sample_rows short rows.select("turn", "label", "text")
+    chosen = F.broadcast(chosen)  # at most sample_rows short rows
+    rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("turn", "label", "text")
 
     def fit(batches):
         at, values, labels, turns = [], [], [], []
