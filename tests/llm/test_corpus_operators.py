@@ -154,9 +154,9 @@ def test_source_targets_reshare_what_is_above(spark):
 
 
 def test_rule_measures(docs, nothing):
-    ratios = quality_rules.log_ratios(quality_rules.bucket_counts(docs), quality_rules.bucket_counts(docs))
-    assert abs(ratios).max() < 0.1  # the same text on both sides; what is left comes from smoothing
-    found = {r.doc_id: r for r in quality_rules.apply_rules(docs, ratios).collect()}
+    ratios, bits = quality_rules.ngram_ratios(docs.withColumn("trusted", F.lit(True)))
+    assert abs(quality_rules.LEVELS[quality_rules.level_array(ratios, bits)]).max() < 0.1  # the same text on both sides
+    found = {r.doc_id: r for r in quality_rules.apply_rules(docs, ratios, bits).collect()}
     for k, text in TEXTS.items():
         words, lines = _split(text), [line for line in (text or "").split("\n") if _split(line)]
         places = {}
@@ -167,7 +167,35 @@ def test_rule_measures(docs, nothing):
         r = found[k]
         assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == want
         assert r.base_failed == (len(words) < 50 or 100 * len(repeated) > 50 * len(words))
-    assert quality_rules.apply_rules(nothing, ratios).count() == 0
+    assert quality_rules.apply_rules(nothing, ratios, bits).count() == 0
+
+
+def test_rule_evidence_means_the_same_at_every_size(spark, monkeypatch):
+    def corpus(size):
+        """Made-up texts: half of them trusted, a fifth junk with words of its own."""
+        rng = random.Random(3)
+        rows = []
+        for k in range(size):
+            junk = k % 5 == 0
+            words = [f"{'junk' if junk else 'word'}{rng.randrange(40 if junk else 1000)}" for _ in range(200)]
+            rows.append((k, " ".join(words), not junk and k % 2 == 0))
+        return spark.createDataFrame(rows, "doc_id long, text string, trusted boolean").repartition(3)
+
+    lowest = []
+    for size in (300, 3000):
+        docs = corpus(size)
+        ratios, bits = quality_rules.ngram_ratios(docs)
+        different = {g for r in docs.collect() for w in [r.text.split()] for g in (*w, *zip(w, w[1:], strict=False))}
+        assert 2**bits > 0.8 * len(different)
+        sent = {r.doc_id: r for r in quality_rules.apply_rules(docs, ratios, bits).collect()}
+        assert all(r.kept == (k % 5 > 0) for k, r in sent.items())
+        lowest.append(min(r.log_ratio for r in sent.values()))
+        monkeypatch.setattr(quality_rules, "COMMON_SHARE", 1e-4)
+        ratios = quality_rules.ngram_ratios(docs)[0]
+        assert len(quality_rules._common_ratios(ratios)[0]) < len(different) / 2
+        joined = quality_rules.apply_rules(docs, ratios, bits, sent_bits=0).collect()
+        assert len(joined) == size and all(abs(r.log_ratio - sent[r.doc_id].log_ratio) < 1e-5 for r in joined)
+    assert bits > quality_rules.MIN_BITS and lowest[1] > -0.7 and lowest[0] - lowest[1] < 0.3
 
 
 @pytest.mark.parametrize("max_item_bytes", [1 << 20, 60])
