@@ -6,12 +6,16 @@ with the same gram, so paths meet by one Spark shuffle of about an eighth as
 many rows as there are windows. A path that occurs again as a whole is not
 branching and is settled at once by its coordinates. Only where different paths
 share a gram are single windows compared.
+
+A passage can stand in a large part of all documents. Each block of text therefore
+settles its own copies first, and only what it cannot settle meets other blocks.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -51,27 +55,64 @@ def _block_paths(found: W.Words, window: int, gram: int) -> tuple[np.ndarray, ..
     return grams[place[first]], paths, rows[first], at[first] - begins[rows[first]], sizes
 
 
+def _ranks(ids: pa.Array) -> np.ndarray:
+    """The place of each id in Spark's order."""
+    return pc.rank(ids, sort_keys="ascending", null_placement="at_start", tiebreaker="dense").to_numpy()
+
+
+def _changes(*keys: np.ndarray) -> np.ndarray:
+    """Where sorted keys differ from the ones before."""
+    new = np.ones(len(keys[0]), bool)
+    new[1:] = np.any([key[1:] != key[:-1] for key in keys], axis=0)
+    return new
+
+
+def _settled_paths(grams: np.ndarray, paths: np.ndarray, ranks: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(repeated, branching): what a block knows of its paths by itself.
+
+    A path is repeated if the block has it earlier. Of the others with one gram,
+    the smallest and the largest path speak for the gram; those between branch.
+    """
+    order = np.lexsort((starts, ranks, paths, grams))
+    new_gram, new_path = _changes(grams[order]), _changes(grams[order], paths[order])
+    heads = np.flatnonzero(new_path)
+    smallest = new_gram[heads]
+    largest = np.append(smallest[1:], True)[: len(heads)]
+    repeated, branching = np.zeros((2, len(order)), bool)
+    repeated[order[~new_path]] = True
+    branching[order[heads[~smallest & ~largest]]] = True
+    return repeated, branching
+
+
+def _spread(rows: DataFrame, key: str, settled: str) -> DataFrame:
+    """Settled rows meet no others: they get keys of their own."""
+    return rows.withColumn(key, F.when(F.expr(settled), F.xxhash64("doc_id", "start")).otherwise(F.col(key)))
+
+
 def _paths(docs: DataFrame, window: int, gram: int) -> DataFrame:
     def trace(batches):
         split = W.Splitter()
         for batch in batches:
+            ranks = _ranks(batch.column("doc_id"))
             for first, _, data, offsets in W.blocks(batch.column("text")):
                 grams, paths, rows, starts, sizes = _block_paths(split(data, offsets), window, gram)
                 ids = batch.column("doc_id").take(pa.array(rows + first))
                 arrays = [pa.array(grams.view(np.int64)), pa.array(paths.view(np.int64)), ids, pa.array(starts, pa.int32()), pa.array(sizes, pa.int32())]
-                yield pa.RecordBatch.from_arrays(arrays, ["gram", "path", "doc_id", "start", "n"])
+                arrays += map(pa.array, _settled_paths(grams, paths, ranks[rows + first], starts))
+                yield pa.RecordBatch.from_arrays(arrays, ["gram", "path", "doc_id", "start", "n", "repeated", "branching"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(trace, f"gram long, path long, doc_id {id_type}, start int, n int")
+    found = docs.select("doc_id", "text").mapInArrow(trace, f"gram long, path long, doc_id {id_type}, start int, n int, repeated boolean, branching boolean")
+    return _spread(found, "gram", "repeated or branching")
 
 
 def _windows_of(docs: DataFrame, spans: DataFrame, window: int) -> DataFrame:
-    """(hash, doc_id, start, n = 1) of each window in the given spans."""
+    """(hash, doc_id, start, n = 1, repeated) of each window in the given spans; repeated: its block has it earlier."""
 
     def expand(batches):
         split = W.Splitter()
         for batch in batches:
-            spans = batch.column("spans").to_pylist()
+            spans, ranks = batch.column("spans").to_pylist(), _ranks(batch.column("doc_id"))
             for first, end, data, offsets in W.blocks(batch.column("text")):
                 found = split(data, offsets)
                 hashes = W.windows(found, window)[0]
@@ -79,11 +120,16 @@ def _windows_of(docs: DataFrame, spans: DataFrame, window: int) -> DataFrame:
                 starts = [np.concatenate([np.arange(s["start"], s["start"] + s["n"]) for s in row]) for row in spans[first:end]]
                 rows = np.repeat(np.arange(end - first), [len(s) for s in starts])
                 starts = np.concatenate(starts)
-                arrays = [pa.array(hashes[begins[rows] + starts].view(np.int64)), batch.column("doc_id").take(pa.array(rows + first)), pa.array(starts, pa.int32())]
-                yield pa.RecordBatch.from_arrays([*arrays, pa.array(np.ones(len(rows)), pa.int32())], ["hash", "doc_id", "start", "n"])
+                hashes = hashes[begins[rows] + starts]
+                order = np.lexsort((starts, ranks[rows + first], hashes))
+                repeated = np.zeros(len(rows), bool)
+                repeated[order] = ~_changes(hashes[order])
+                arrays = [pa.array(hashes.view(np.int64)), batch.column("doc_id").take(pa.array(rows + first)), pa.array(starts, pa.int32())]
+                yield pa.RecordBatch.from_arrays([*arrays, pa.array(np.ones(len(rows)), pa.int32()), pa.array(repeated)], ["hash", "doc_id", "start", "n", "repeated"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.join(_by_document(spans), "doc_id").select("doc_id", "text", "spans").mapInArrow(expand, f"hash long, doc_id {id_type}, start int, n int")
+    found = docs.join(_by_document(spans), "doc_id").select("doc_id", "text", "spans")
+    return _spread(found.mapInArrow(expand, f"hash long, doc_id {id_type}, start int, n int, repeated boolean"), "hash", "repeated")
 
 
 def _by_document(spans: DataFrame) -> DataFrame:
@@ -99,11 +145,11 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, gram: int = GRAM) -> D
     paths = _paths(docs, window, gram).repartition("gram")
     whole = F.row_number().over(Window.partitionBy("gram", "path").orderBy(*order)) > 1
     same_gram = Window.partitionBy("gram")
-    paths = paths.withColumn("repeated", whole).withColumn("branching", F.min("path").over(same_gram) != F.max("path").over(same_gram))
+    paths = paths.withColumn("repeated", F.col("repeated") | whole).withColumn("branching", F.col("branching") | (F.min("path").over(same_gram) != F.max("path").over(same_gram)))
     paths = stage(paths.where("repeated or branching").select("doc_id", "start", "n", "repeated"), "paths")
     single = _windows_of(docs.select("doc_id", "text"), paths.where("not repeated"), window)
     again = F.row_number().over(Window.partitionBy("hash").orderBy(*order)) > 1
-    single = single.withColumn("repeated", again).where("repeated")
+    single = single.withColumn("repeated", F.col("repeated") | again).where("repeated")
     return paths.where("repeated").select("doc_id", "start", "n").union(single.select("doc_id", "start", "n"))
 
 

@@ -102,6 +102,16 @@ def test_repeated_passages_stay_at_their_first_place(docs, nothing):
     assert span_dedup.drop_repeated_spans(nothing).count() == 0
 
 
+def test_a_passage_in_every_document_does_not_fill_one_group(spark):
+    passage = " ".join(f"licence{k}" for k in range(60))
+    rows = [(k, " ".join([*(f"a{k}x{j}" for j in range(30)), passage, *(f"b{k}x{j}" for j in range(30))])) for k in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    assert span_dedup._paths(docs, 20, 6).groupBy("gram").count().agg(F.max("count")).first()[0] <= 4
+    windows = span_dedup._windows_of(docs, docs.selectExpr("doc_id", "0 as start", "101 as n"), 20)
+    assert windows.groupBy("hash").count().agg(F.max("count")).first()[0] <= 4
+    assert {r.doc_id: r.n_removed for r in span_dedup.drop_repeated_spans(docs).collect()} == {k: 60 * (k > 0) for k in range(400)}
+
+
 def test_near_duplicate_groups_equal_all_pairs(docs, nothing):
     sets = {}
     for k, text in TEXTS.items():
