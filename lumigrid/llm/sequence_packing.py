@@ -13,13 +13,16 @@ its rank among the pieces of its length, in parallel.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import string
+from collections.abc import Collection, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from lumigrid.llm import words as W
 from lumigrid.plans.staging import stage
@@ -28,7 +31,6 @@ TOKENIZER = "word_bpe_49k.json"
 END = 1
 SEQUENCE_TOKENS = 4096
 _REMEMBERED = 600_000  # parts of words per task, some 100 MB
-_BLOCK_BYTES = 4 << 20
 
 
 class WordEncoder:
@@ -41,14 +43,24 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
+        self.whole, self.plain = Tokenizer.from_str(tokenizer), Tokenizer.from_str(tokenizer)
+        self.whole.encode_special_tokens = True
+        # Lower-case letters up to U+00FF are one word each and stay as they are.
+        self.plain.normalizer = None
+        self.plain.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        vocabulary, suffix = self.plain.get_vocab(), self.plain.model.end_of_word_suffix
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[k for token, k in vocabulary.items() if token.endswith(suffix)]] = True
         lower = W.Splitter(lower=True)
-        self.inside, self.codes, self.hasher = lower.inside, lower.codes, lower.hasher
-        kinds = np.arange(256)
-        self.letter = ((kinds | 32) >= ord("a")) & ((kinds | 32) <= ord("z")) & (kinds < 128)
-        self.other = (kinds < 128) & ~self.letter
-        self.ends_part = self.other & (kinds != ord("'"))
+        self.codes, self.hasher = lower.codes, lower.hasher
+        # Kinds of bytes: 0 white space, 1 ASCII letter, 2 apostrophe, 3 other ASCII, 4 part of another character.
+        kinds = np.full(256, 3, np.uint8)
+        kinds[128:], kinds[ord("'")], kinds[list(W.WHITESPACE)] = 4, 2, 0
+        kinds[list(string.ascii_letters.encode())] = 1
+        self.kinds = kinds
+        before, after = np.divmod(np.arange(40), 8)
+        cut = (before == 0) | (after == 0) | ((before == 1) & ((after == 2) | (after == 3))) | ((before == 3) & (after == 1))
+        self.starts_part, self.ends_part = cut & (after > 0), cut & (before > 0)
         self._forget()
 
     def _forget(self) -> None:
@@ -56,30 +68,36 @@ class WordEncoder:
         self.known: dict[int, int] = {}
         self.ids, self.starts, self.sizes = np.array([END], np.uint32), np.zeros(1, np.int64), np.ones(1, np.int64)
 
-    def _learn(self, keys: list[int], parts: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
+    def _learn(self, parts: dict[int, str]) -> None:
+        plain = {key: part.lower() for key, part in parts.items() if part.isalpha() and max(part) <= "\xff"}
+        if plain:
+            ids = np.array(self.plain.encode_batch_fast([list(plain.values())], is_pretokenized=True, add_special_tokens=False)[0].ids, np.uint32)
+            self._keep(plain, ids, np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1))
+        rest = [key for key in parts if key not in plain]
+        found = [e.ids for e in self.whole.encode_batch_fast([parts[key] for key in rest], add_special_tokens=False)]
+        self._keep(rest, np.array(list(chain.from_iterable(found)), np.uint32), np.array(list(map(len, found)), np.int64))
+
+    def _keep(self, keys: Collection[int], ids: np.ndarray, sizes: np.ndarray) -> None:
         self.known.update(zip(keys, range(len(self.sizes), len(self.sizes) + len(keys)), strict=True))
         self.starts = np.concatenate((self.starts, len(self.ids) + np.cumsum(sizes) - sizes))
         self.sizes = np.concatenate((self.sizes, sizes))
-        self.ids = np.concatenate((self.ids, np.fromiter((k for ids in found for k in ids), np.uint32, int(sizes.sum()))))
+        self.ids = np.concatenate((self.ids, ids))
 
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(ids, ends): the ids of all rows of a block, each followed by the end mark, and where each row ends."""
-        inside, edge = self.inside[data], np.zeros(len(data) + 1, bool)
-        edge[offsets] = True
-        if len(data):
-            before, after = data[:-1], data[1:]
-            edge[1:-1] |= (self.letter[before] & self.other[after]) | (self.ends_part[before] & self.letter[after])
-        starts = np.flatnonzero(np.append(inside, False) & (edge | ~np.append(False, inside)))
-        ends = np.flatnonzero(np.append(False, inside) & (edge | ~np.append(inside, False)))
+        kinds = np.zeros(len(data) + 2, np.uint8)
+        kinds[1:-1] = self.kinds[data]
+        pairs = kinds[:-1] * np.uint8(8) + kinds[1:]
+        first, last = self.starts_part[pairs], self.ends_part[pairs]
+        first[offsets], last[offsets] = kinds[offsets + 1] > 0, kinds[offsets] > 0  # a row's first byte starts a part anew
+        starts, ends = np.flatnonzero(first), np.flatnonzero(last)
         keys, at, inverse = np.unique(self.hasher(self.codes[data], starts, ends), return_index=True, return_inverse=True)
         if len(self.known) + len(keys) > _REMEMBERED:
             self._forget()
         keys, known = keys.tolist(), self.known
         if new := [k for k, key in enumerate(keys) if key not in known]:
             text = data.tobytes()
-            self._learn([keys[k] for k in new], [text[a:b].decode() for a, b in zip(starts[at[new]].tolist(), ends[at[new]].tolist(), strict=True)])
+            self._learn({keys[k]: text[a:b].decode() for k, a, b in zip(new, starts[at[new]].tolist(), ends[at[new]].tolist(), strict=True)})
         places = np.fromiter(map(known.__getitem__, keys), np.int64, len(keys))[inverse]
         rows = np.searchsorted(starts, offsets[1:])
         places = np.insert(places, rows, 0)
@@ -103,7 +121,7 @@ def encode_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE
         encoder = WordEncoder(tokenizer)
         for batch in batches:
             doc_ids = batch.column("doc_id")
-            for first, _, data, offsets in W.blocks(batch.column("text"), _BLOCK_BYTES):
+            for first, _, data, offsets in W.blocks(batch.column("text")):
                 ids, ends = encoder(data, offsets)
                 sizes = np.diff(ends, prepend=0)
                 pieces = -(-sizes // capacity)
