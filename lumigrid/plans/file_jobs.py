@@ -10,6 +10,8 @@ that is not a number or a missing-value token), ``non_finite_profile`` and
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,46 +79,62 @@ def scan_measurements(spark: SparkSession, root: str) -> DataFrame:
     return scan(_current(spark, root))
 
 
-def file_errors(headed: DataFrame) -> DataFrame:
-    """panel_id (the path), error for every current file that cannot be analysed."""
-    headed = staging.stage(headed.drop("content", "lines"), "files-headed")
-    lines = staging.stage(_lines(headed), "files-lines")
-    line_flags = lines.groupBy("path").agg(
-        F.bool_or((F.col("n_fields") > F.size("columns")) | F.col("unbalanced")).alias("bad_line"),
-        F.bool_or(
-            FS.is_bad_number(FS.field_text("Name"))
-            | FS.is_bad_number(FS.field_text("Y"))
-            | FS.is_bad_number(FS.field_text("x"))
-            | FS.is_bad_number(FS.field_text("y"))
-        ).alias("bad_number"),
-    )
-    files = headed.select("path", "length", "valid_utf8", "columns", F.size("data").alias("n_data")).join(
-        line_flags, "path", "left"
-    )
-    candidates = files.where(
-        (F.col("length") > 0)
-        & F.col("valid_utf8")
-        & ~F.coalesce(F.col("bad_line"), F.lit(False))
-        & (F.size(FS.missing_columns(F.col("columns"))) == 0)
-        & (F.col("n_data") > 0)
-        & ~F.coalesce(F.col("bad_number"), F.lit(False))
-    ).select("path")
-    pts = _points(lines.join(candidates, "path", "left_semi")).select("panel_id", "pos", "name", "lum", "cie_x", "cie_y")
-    profile = PanelAnalysis(pts).errors.withColumnRenamed("error", "_profile_error")
-    first = (
-        F.when((F.col("length") == 0) | ~F.col("valid_utf8") | F.coalesce(F.col("bad_line"), F.lit(False)), F.lit("unreadable"))
-        .when(F.size(FS.missing_columns(F.col("columns"))) > 0, F.lit("missing_columns"))
-        .when(F.col("n_data") == 0, F.lit("no_rows"))
-        .when(F.coalesce(F.col("bad_number"), F.lit(False)), F.lit("non_numeric"))
-        .otherwise(F.col("_profile_error"))
-    )
-    joined = files.join(profile, files["path"] == profile["panel_id"], "left")
-    return joined.select(F.col("path").alias("panel_id"), first.alias("error")).where(F.col("error").isNotNull())
+class ParsedFiles:
+    """A set of files with headers, split into lines once; errors and points come from the stored lines."""
+
+    def __init__(self, headed: DataFrame):
+        self.files = staging.stage(headed.drop("content", "lines"), "files-headed")
+        self.lines = staging.stage(_lines(self.files), "files-lines")
+
+    @cached_property
+    def errors(self) -> DataFrame:
+        """panel_id (the path), error for every file that cannot be analysed."""
+        return staging.stage(self._errors(), "file-errors")
+
+    @cached_property
+    def points(self) -> DataFrame:
+        """panel_id, pos and readings of every file that passes."""
+        failing = self.errors.select(F.col("panel_id").alias("path"))
+        points = _points(self.lines.join(failing, "path", "left_anti"))
+        return points.select("panel_id", "pos", "name", "lum", "cie_x", "cie_y")
+
+    def _errors(self) -> DataFrame:
+        line_flags = self.lines.groupBy("path").agg(
+            F.bool_or((F.col("n_fields") > F.size("columns")) | F.col("unbalanced")).alias("bad_line"),
+            F.bool_or(
+                FS.is_bad_number(FS.field_text("Name"))
+                | FS.is_bad_number(FS.field_text("Y"))
+                | FS.is_bad_number(FS.field_text("x"))
+                | FS.is_bad_number(FS.field_text("y"))
+            ).alias("bad_number"),
+        )
+        files = self.files.select("path", "length", "valid_utf8", "columns", F.size("data").alias("n_data")).join(
+            line_flags, "path", "left"
+        )
+        candidates = files.where(
+            (F.col("length") > 0)
+            & F.col("valid_utf8")
+            & ~F.coalesce(F.col("bad_line"), F.lit(False))
+            & (F.size(FS.missing_columns(F.col("columns"))) == 0)
+            & (F.col("n_data") > 0)
+            & ~F.coalesce(F.col("bad_number"), F.lit(False))
+        ).select("path")
+        pts = _points(self.lines.join(candidates, "path", "left_semi")).select("panel_id", "pos", "name", "lum", "cie_x", "cie_y")
+        profile = PanelAnalysis(pts).errors.withColumnRenamed("error", "_profile_error")
+        first = (
+            F.when((F.col("length") == 0) | ~F.col("valid_utf8") | F.coalesce(F.col("bad_line"), F.lit(False)), F.lit("unreadable"))
+            .when(F.size(FS.missing_columns(F.col("columns"))) > 0, F.lit("missing_columns"))
+            .when(F.col("n_data") == 0, F.lit("no_rows"))
+            .when(F.coalesce(F.col("bad_number"), F.lit(False)), F.lit("non_numeric"))
+            .otherwise(F.col("_profile_error"))
+        )
+        joined = files.join(profile, files["path"] == profile["panel_id"], "left")
+        return joined.select(F.col("path").alias("panel_id"), first.alias("error")).where(F.col("error").isNotNull())
 
 
 def panel_errors(spark: SparkSession, root: str) -> DataFrame:
     """Every current file that cannot be analysed, with its first failure code."""
-    return file_errors(_current(spark, root))
+    return ParsedFiles(_current(spark, root)).errors
 
 
 def status_of(headed: DataFrame, errors: DataFrame) -> DataFrame:
@@ -134,21 +152,18 @@ def status_of(headed: DataFrame, errors: DataFrame) -> DataFrame:
 
 def batch_status(spark: SparkSession, root: str) -> DataFrame:
     """Whether the upload batch is accepted: at least one file loads and none fails."""
-    h = _current(spark, root)
-    return status_of(h, file_errors(h))
+    parsed = ParsedFiles(_current(spark, root))
+    return status_of(parsed.files, parsed.errors)
 
 
 def ingest(headed: DataFrame, out_dir: str) -> DataFrame:
     """Parse current files, quarantine failing ones, write points, quarantine and
     counts below ``out_dir``; return the points table as written."""
-    out = out_dir.rstrip("/")
-    headed = staging.stage(headed.drop("content", "lines"), "files-headed")
-    errors = staging.stage(file_errors(headed), "file-errors")
-    errors.join(headed.select(F.col("path").alias("panel_id"), "modification_time"), "panel_id").write.mode("errorifexists").parquet(f"{out}/quarantine")
-    status_of(headed, errors).write.mode("errorifexists").parquet(f"{out}/batch_status")
-    good = headed.join(errors.select(F.col("panel_id").alias("path")), "path", "left_anti")
-    points = _points(_lines(good)).select("panel_id", "pos", "name", "lum", "cie_x", "cie_y")
-    points.write.mode("errorifexists").parquet(f"{out}/points")
+    out, parsed = out_dir.rstrip("/"), ParsedFiles(headed)
+    arrived = parsed.files.select(F.col("path").alias("panel_id"), "modification_time")
+    parsed.errors.join(arrived, "panel_id").write.mode("errorifexists").parquet(f"{out}/quarantine")
+    status_of(parsed.files, parsed.errors).write.mode("errorifexists").parquet(f"{out}/batch_status")
+    parsed.points.write.mode("errorifexists").parquet(f"{out}/points")
     return headed.sparkSession.read.parquet(f"{out}/points")
 
 

@@ -21,7 +21,7 @@ def duckdb_frame(root: str, sql: str, tables: Sequence[str] = TABLES) -> pd.Data
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else v
