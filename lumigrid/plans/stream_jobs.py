@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lumigrid.plans import staging
 from lumigrid.sources.tables import read_table
 from lumigrid.streaming.files_stream import FileIngestStream
-from lumigrid.streaming.readings_stream import SUMMARY_COLUMNS, DailyArrivalsStream, PanelSummaryStream, ReadingsUpsert
+from lumigrid.streaming.readings_stream import DailyArrivalsStream, PanelSummaryStream, ReadingsUpsert
 from lumigrid.streaming.sources import stream_table
 
 
@@ -29,14 +29,14 @@ def readings_stream_upsert(spark: SparkSession, root: str, work_dir: str | None
     """Current points maintained from streamed readings deliveries."""
     job = ReadingsUpsert(spark, _work_dir(spark, "readings-upsert", work_dir))
     job.run(stream_table(spark, root, "readings"))
-    return job.result(read_table(spark, root, "readings"))
+    return staging.stage(job.result(read_table(spark, root, "readings")), "current-points")
 
 
 def streaming_panel_summary(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Per-panel uniformity summary kept current as readings deliveries arrive."""
     job = PanelSummaryStream(spark, _work_dir(spark, "panel-summary", work_dir))
     job.run(stream_table(spark, root, "readings"))
-    return job.summary.latest().select(*SUMMARY_COLUMNS)
+    return job.summary()
 
 
 def streaming_daily_arrivals(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:

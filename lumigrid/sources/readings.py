@@ -39,7 +39,11 @@ def current_deliveries(readings: DataFrame) -> DataFrame:
 
     Also carries ``n_deliveries`` and the panel's latest arrival time.
     """
-    d = deliveries(readings)
+    return choose_current(deliveries(readings))
+
+
+def choose_current(d: DataFrame) -> DataFrame:
+    """The delivery that counts of each panel, from one row per delivery."""
     order = F.struct("measured_at", "ingested_at")
     chosen = F.struct("ingested_at", "measured_at", "min_pos", "max_pos")
     return d.groupBy("panel_id").agg(
@@ -53,16 +57,23 @@ def clean_measures(df: DataFrame) -> DataFrame:
     return df.withColumns({c: nan_to_null(F.col(c)) for c in MEASURES})
 
 
-def current_points(readings: DataFrame) -> DataFrame:
-    """Current points: one row per panel and position of the panel's current delivery."""
-    cur = current_deliveries(readings).select("panel_id", "ingested_at", "min_pos", "max_pos")
-    joined = attach(readings, cur, ["panel_id", "ingested_at"], keep_bucket=True).select(*POINT_COLUMNS, BUCKET)
+def current_points(readings: DataFrame, current: DataFrame | None = None, sized: bool = False) -> DataFrame:
+    """Current points: one row per panel and position of the panel's current delivery.
+
+    ``current`` names the deliveries (:func:`choose_current`) where they are known already.
+    With ``sized``, n_points tells how many points the panel has, without counting rows:
+    positions of a delivery run from 0 without gaps.
+    """
+    size = ["n_points"] if sized else []
+    cur = (current_deliveries(readings) if current is None else current).withColumn("n_points", F.col("max_pos") + 1)
+    cur = cur.select("panel_id", "ingested_at", "min_pos", "max_pos", *size)
+    joined = attach(readings, cur, ["panel_id", "ingested_at"], keep_bucket=True).select(*POINT_COLUMNS, *size, BUCKET)
     # Rows equal in panel, arrival and position are exact copies. Other columns are
     # no keys, so those that a result does not use are never read. The join output
     # is already clustered on (panel_id, ingested_at, bucket), a subset of the keys,
     # so this needs no further shuffle.
     deduped = joined.dropDuplicates(["panel_id", "ingested_at", "pos", BUCKET]).drop(BUCKET)
-    return clean_measures(deduped).select(*POINT_COLUMNS)
+    return clean_measures(deduped).select(*POINT_COLUMNS, *size)
 
 
 def delivery_points(readings: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
 """Ingesting uploaded measurement files as they arrive.
 
-Per path only the latest version counts. Each micro-batch keeps, per path, its
-newest version and compares it with the stored one: a newer version is parsed
-and validated; if it passes, its points replace the path's points, and if it
-fails, the path loses its points and is quarantined with the error code. A
-repeated delivery of a version already stored changes nothing.
+Per path only the latest version counts. Each micro-batch parses and validates the
+versions it brings that are newer than those known, and adds their points and a line
+with the error, if any. A path's latest line decides: its points are the current ones,
+or, with an error, the path has none and is quarantined. A repeated delivery of a
+known version changes nothing.
 """
 
 from __future__ import annotations
@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumigrid.plans import file_jobs
+from lumigrid.plans.file_jobs import ParsedFiles
 from lumigrid.sources import files as FS
-from lumigrid.streaming.snapshots import SnapshotTable
+from lumigrid.streaming.batches import BatchTable
 from lumigrid.streaming.sources import run_available
 
 POINT_COLUMNS = ["panel_id", "pos", "name", "lum", "cie_x", "cie_y"]
@@ -24,53 +24,36 @@ class FileIngestStream:
     def __init__(self, spark: SparkSession, work_dir: str):
         self.spark = spark
         self.work = work_dir.rstrip("/")
-        self.versions = SnapshotTable(spark, f"{self.work}/versions")
-        self.points = SnapshotTable(spark, f"{self.work}/points")
+        self.versions = BatchTable(spark, f"{self.work}/versions")
+        self.points = BatchTable(spark, f"{self.work}/points")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        newest = FS.latest_versions(batch)
-        stored = self.versions.latest(before=batch_id)
-        if stored is not None:
-            known = stored.select("path", F.col("modification_time").alias("_stored_time"))
-            newer = newest.join(known, "path", "left").where(
-                F.col("_stored_time").isNull() | (F.col("modification_time") > F.col("_stored_time"))
-            ).drop("_stored_time")
-        else:
-            newer = newest
-        headed = FS.with_header(newer)
-        errors = file_errors_staged(headed)
-        fresh = headed.select("path", "modification_time").join(
-            errors.select(F.col("panel_id").alias("path"), "error"), "path", "left"
-        )
-        changed = fresh.select("path")
-        kept_versions = stored.join(changed, "path", "left_anti") if stored is not None else None
-        versions = fresh if kept_versions is None else kept_versions.unionByName(fresh)
-        good = headed.join(errors.select(F.col("panel_id").alias("path")), "path", "left_anti")
-        new_points = file_jobs._points(FS.parsed_lines(good)).select(*POINT_COLUMNS)
-        old_points = self.points.latest(before=batch_id)
-        kept_points = (
-            old_points.join(changed.select(F.col("path").alias("panel_id")), "panel_id", "left_anti")
-            if old_points is not None
-            else None
-        )
-        points = new_points if kept_points is None else kept_points.unionByName(new_points)
-        self.points.write(points, batch_id)
-        self.versions.write(versions, batch_id)
+        newer = FS.latest_versions(batch)
+        known = self.versions.read(before=batch_id)
+        if known is not None:
+            latest = known.groupBy("path").agg(F.max("modification_time").alias("_known"))
+            newer = newer.join(latest, "path", "left").where("_known is null or modification_time > _known").drop("_known")
+        parsed = ParsedFiles(FS.with_header(newer))
+        times = parsed.files.select(F.col("path").alias("panel_id"), "modification_time")
+        self.points.append(parsed.points.join(times, "panel_id"), batch_id)
+        self.versions.append(times.join(parsed.errors, "panel_id", "left").withColumnRenamed("panel_id", "path"), batch_id)
 
     def run(self, source: DataFrame) -> None:
         run_available(source.writeStream.foreachBatch(self.process), f"{self.work}/checkpoint")
 
+    def _current(self) -> DataFrame:
+        """(panel_id, modification_time, error) of every path's latest version."""
+        versions = self.versions.read()
+        if versions is None:
+            return self.spark.createDataFrame([], "panel_id string, modification_time timestamp, error string")
+        latest = F.max_by(F.struct("modification_time", "error"), "modification_time").alias("v")
+        return versions.groupBy(F.col("path").alias("panel_id")).agg(latest).select("panel_id", "v.*")
+
     def points_table(self) -> DataFrame:
-        empty = self.spark.createDataFrame(
-            [], "panel_id string, pos bigint, name double, lum double, cie_x double, cie_y double"
-        )
-        return self.points.read(empty)
+        points = self.points.read()
+        if points is None:
+            return self.spark.createDataFrame([], "panel_id string, pos bigint, name double, lum double, cie_x double, cie_y double")
+        return points.join(self._current(), ["panel_id", "modification_time"], "left_semi").select(*POINT_COLUMNS)
 
     def errors_table(self) -> DataFrame:
-        empty = self.spark.createDataFrame([], "path string, modification_time timestamp, error string")
-        v = self.versions.read(empty)
-        return v.where(F.col("error").isNotNull()).select(F.col("path").alias("panel_id"), "error")
-
-
-def file_errors_staged(headed: DataFrame) -> DataFrame:
-    return file_jobs.file_errors(headed)
+        return self._current().where("error is not null").select("panel_id", "error")

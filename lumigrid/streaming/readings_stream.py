@@ -3,11 +3,10 @@ date from a stream of readings deliveries.
 
 Deliveries may arrive days late, be repeated exactly, or carry an older
 measurement than one already seen; a micro-batch boundary may split a delivery.
-Each micro-batch therefore merges its rows with the stored table per panel: the
-panel keeps the delivery with the latest measured_at (ties: latest
-ingested_at), and that delivery's rows from the table and the batch together,
-each position once. The result does not depend on how the stream is cut into
-batches or where it is stopped and restarted.
+Each micro-batch adds its own rows, and a line on each delivery it has rows of. These
+lines tell which delivery of a panel counts (latest measured_at, ties: latest
+ingested_at) and which batches hold it. The result does not depend on how the
+stream is cut into batches or where it is stopped and restarted.
 """
 
 from __future__ import annotations
@@ -16,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumigrid.operators import fleet
+from lumigrid.operators.keyed import attach
+from lumigrid.plans import staging
 from lumigrid.plans.analysis import PanelAnalysis
-from lumigrid.sources.readings import POINT_COLUMNS, clean_measures, current_points
-from lumigrid.streaming.snapshots import SnapshotTable
+from lumigrid.sources.readings import POINT_COLUMNS, choose_current, current_points, deliveries
+from lumigrid.streaming.batches import BatchTable
 from lumigrid.streaming.sources import run_available, stream_table
 
 SUMMARY_COLUMNS = [
@@ -27,60 +28,65 @@ SUMMARY_COLUMNS = [
 ]
 
 
-def merge_points(current: DataFrame | None, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """New current points after a batch of readings, and the panels it touched.
-
-    Panels absent from the batch keep their rows untouched; for touched panels
-    the winning delivery is chosen over the stored and the new deliveries.
-    """
-    b = clean_measures(batch).select(*POINT_COLUMNS)
-    touched = b.select("panel_id").distinct()
-    if current is None:
-        return current_points(b), touched
-    stored_touched = current.join(touched, "panel_id", "left_semi")
-    untouched = current.join(touched, "panel_id", "left_anti")
-    merged = current_points(stored_touched.unionByName(b))
-    return untouched.unionByName(merged.select(*POINT_COLUMNS)), touched
+def merge_deliveries(lines: DataFrame) -> DataFrame:
+    """One row per delivery from the lines that several batches wrote on it."""
+    return lines.groupBy("panel_id", "ingested_at").agg(
+        F.max("measured_at").alias("measured_at"), F.min("min_pos").alias("min_pos"), F.max("max_pos").alias("max_pos")
+    )
 
 
 class ReadingsUpsert:
-    """Streams readings into a versioned current-points table below ``work_dir``."""
+    """Streams readings into a points table below ``work_dir`` that grows by each batch."""
 
     def __init__(self, spark: SparkSession, work_dir: str):
         self.spark = spark
         self.work = work_dir.rstrip("/")
-        self.points = SnapshotTable(spark, f"{self.work}/points")
+        self.readings = BatchTable(spark, f"{self.work}/readings")
+        self.deliveries = BatchTable(spark, f"{self.work}/deliveries")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        base = self.points.latest(before=batch_id)
-        new, _ = merge_points(base, batch)
-        self.points.write(new, batch_id)
+        """Add the batch's rows, except those of deliveries that no longer count."""
+        lines = deliveries(batch).drop("n_rows").withColumn("batch", F.lit(batch_id).cast("long"))
+        self.deliveries.append(lines, batch_id)
+        known = self.deliveries.read(before=batch_id + 1)
+        current = choose_current(merge_deliveries(known)).select("panel_id", "ingested_at", "min_pos", "max_pos")
+        in_batch = current.join(known.where(F.col("batch") == batch_id), ["panel_id", "ingested_at"], "left_semi")
+        self.readings.append(attach(batch.select(*POINT_COLUMNS), in_batch, ["panel_id", "ingested_at"]), batch_id)
 
     def run(self, source: DataFrame) -> None:
         run_available(source.writeStream.foreachBatch(self.process), f"{self.work}/checkpoint")
 
     def result(self, schema_from: DataFrame) -> DataFrame:
-        return self.points.read(schema_from.limit(0).select(*POINT_COLUMNS))
+        """The current points after all batches so far; columns as in ``schema_from`` before the first one."""
+        rows = self.readings.read()
+        if rows is None:
+            return schema_from.limit(0).select(*POINT_COLUMNS)
+        return current_points(rows, choose_current(merge_deliveries(self.deliveries.read())))
 
 
 class PanelSummaryStream(ReadingsUpsert):
-    """Current points plus a per-panel summary table, recomputed only for the
-    panels each micro-batch touches."""
+    """Also keeps a summary per panel, computed anew only when a batch has rows of the panel's current delivery."""
 
     def __init__(self, spark: SparkSession, work_dir: str):
         super().__init__(spark, work_dir)
-        self.summary = SnapshotTable(spark, f"{self.work}/summary")
+        self.summaries = BatchTable(spark, f"{self.work}/summary")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        base = self.points.latest(before=batch_id)
-        new, touched = merge_points(base, batch)
-        self.points.write(new, batch_id)
-        stored = self.points.latest()
-        fresh = PanelAnalysis(stored.join(touched, "panel_id", "left_semi"), staged=False).summary().select(*SUMMARY_COLUMNS)
-        old = self.summary.latest(before=batch_id)
-        kept = old.join(touched, "panel_id", "left_anti") if old is not None else None
-        out = fresh if kept is None else kept.select(*SUMMARY_COLUMNS).unionByName(fresh)
-        self.summary.write(out, batch_id)
+        super().process(batch, batch_id)
+        keys = ["panel_id", "ingested_at"]
+        lines = self.deliveries.read(before=batch_id + 1)
+        changed = choose_current(merge_deliveries(lines)).join(lines.where(F.col("batch") == batch_id), keys, "left_semi")
+        changed = staging.stage(changed, "changed-panels")
+        # A delivery mostly lies in one batch; only batches that hold one of these are read.
+        holding = [r.batch for r in lines.join(changed, keys, "left_semi").select("batch").distinct().collect()]
+        rows = self.readings.read(batches=[batch_id, *holding])
+        summary = PanelAnalysis(current_points(rows, changed), staged=False).summary()
+        self.summaries.append(summary.select(*SUMMARY_COLUMNS, F.lit(batch_id).cast("long").alias("batch")), batch_id)
+
+    def summary(self) -> DataFrame:
+        """Each panel's newest summary."""
+        newest = self.summaries.read().groupBy("panel_id").agg(F.max_by(F.struct(*SUMMARY_COLUMNS), "batch").alias("s"))
+        return newest.select("s.*")
 
 
 class DailyArrivalsStream:
@@ -89,28 +95,20 @@ class DailyArrivalsStream:
 
     Positions of a delivery run from 0 without gaps, so its largest position tells
     its distinct rows however often and however late they arrive. Each micro-batch
-    merges these into a table of deliveries (one row per panel and ingested_at),
-    and the daily view is rebuilt from that table, since a newer measurement can
-    make older deliveries stale.
+    adds a line per delivery, and the daily view is rebuilt from these lines, since a
+    newer measurement can make older deliveries stale.
     """
 
     def __init__(self, spark: SparkSession, work_dir: str):
         self.spark = spark
         self.work = work_dir.rstrip("/")
-        self.deliveries = SnapshotTable(spark, f"{self.work}/deliveries")
-        self.days = SnapshotTable(spark, f"{self.work}/days")
+        self.deliveries = BatchTable(spark, f"{self.work}/deliveries")
+        self.days = BatchTable(spark, f"{self.work}/days")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        per = batch.groupBy("panel_id", "ingested_at").agg(
-            F.max("measured_at").alias("measured_at"), (F.max("pos") + 1).alias("n_rows")
-        )
-        base = self.deliveries.latest(before=batch_id)
-        if base is not None:
-            per = base.unionByName(per).groupBy("panel_id", "ingested_at").agg(
-                F.max("measured_at").alias("measured_at"), F.max("n_rows").alias("n_rows")
-            )
-        self.deliveries.write(per, batch_id)
-        self.days.write(daily_arrivals(self.deliveries.latest()), batch_id)
+        self.deliveries.append(deliveries(batch).drop("n_rows"), batch_id)
+        known = merge_deliveries(self.deliveries.read(before=batch_id + 1))
+        self.days.append(daily_arrivals(known.withColumn("n_rows", F.col("max_pos") + 1)), batch_id)
 
     def run(self, source: DataFrame) -> None:
         run_available(source.writeStream.foreachBatch(self.process), f"{self.work}/checkpoint")

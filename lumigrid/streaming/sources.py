@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lumigrid.sources.tables import table_path
-from lumigrid.streaming.snapshots import is_directory
+from lumigrid.streaming.batches import is_directory
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -67,7 +67,7 @@ def test_panel_summary_stream_equals_batch(spark, root, tmp_path):
     job = PanelSummaryStream(spark, f"{folder}/work")
     _stream_in_two_runs(spark, schema, paths, folder, job, _reader(spark, schema))
     expected = panel_jobs.panel_uniformity_summary(spark, root).toPandas()
-    got = job.summary.latest().select(*expected.columns)
+    got = job.summary().select(*expected.columns)
     assert_same_rows(got, expected, ["panel_id"], rel=1e-9)
 
 
@@ -105,3 +105,23 @@ def test_deliveries_months_late_are_counted(spark, tmp_path):
         job.run(spark.readStream.schema(schema).parquet(str(tmp_path / "live")))
     days = {str(r.day): r.n_rows for r in job.days.latest().collect()}
     assert days == {"2026-11-20": 3, "2026-09-10": 3}
+
+
+def test_a_batch_writes_only_its_own_rows(spark, tmp_path):
+    """Readings made up for the test: one panel measured again, one whose older measurement comes late, one split in two."""
+    schema = "panel_id string, pos long, measured_at timestamp, ingested_at timestamp, name double, lum double, cie_x double, cie_y double, extra array<struct<key: string, value: string>>"
+    days = [f"2026-09-{k:02d}" for k in range(1, 30)]
+
+    def rows(panel, places, measured, arrived, lum):
+        return [(panel, pos, days[measured], days[arrived], float(pos), lum, 0.31, 0.33) for pos in places]
+
+    batches = [rows("a", range(9), 1, 1, 5.0) + rows("b", range(9), 5, 6, 5.0) + rows("c", range(5), 6, 6, 5.0), rows("a", range(3), 8, 8, 7.0) + rows("b", range(9), 2, 9, 1.0) + rows("c", range(4, 9), 6, 6, 5.0)]
+    job = PanelSummaryStream(spark, str(tmp_path / "work"))
+    for k, batch in enumerate([*batches, batches[1]]):  # the last batch is played again
+        frame = spark.createDataFrame(batch, "panel_id string, pos long, m string, i string, name double, lum double, cie_x double, cie_y double")
+        frame = frame.selectExpr("panel_id", "pos", "cast(m as timestamp) measured_at", "cast(i as timestamp) ingested_at", "name", "lum", "cie_x", "cie_y", "cast(null as array<struct<key: string, value: string>>) extra")
+        job.process(frame, min(k, 1))
+    assert job.readings.read(batches=[1]).count() == 3 + 5  # the late older measurement is left out
+    points = job.result(spark.createDataFrame([], schema))
+    assert {(r.panel_id, r["count"]) for r in points.groupBy("panel_id").count().collect()} == {("a", 3), ("b", 9), ("c", 9)}
+    assert {(r.panel_id, r.n_points, r.avg_lum) for r in job.summary().collect()} == {("a", 3, 7.0), ("b", 9, 5.0), ("c", 9, 5.0)}
