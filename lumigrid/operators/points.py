@@ -53,15 +53,17 @@ def reference_points(points: DataFrame, grid: Grid = DEFAULT_GRID, keys: Sequenc
     Columns: keys, n_points, min_pos, max_pos, ref_pos, ref_name, u_ref, v_ref,
     ref_infinite (the reference colour would be infinite), and the luminance
     aggregates avg_lum, max_lum, min_lum and the name range min_name, max_name,
-    computed in the same pass.
+    computed in the same pass. Where the points carry ``n_points``, only those near
+    the centre and at position 0 need to be given.
     """
     centre = grid.centre
     cand = F.struct(F.col("name"), F.col("cie_x"), F.col("cie_y"))
     # Every point of a delivery carries the delivery's measurement time.
     measured = [F.max("measured_at").alias("measured_at")] if "measured_at" in points.columns else []
+    size = F.max("n_points") if "n_points" in points.columns else F.count(F.lit(1))
     agg = points.withColumn("_centre", centre).groupBy(*keys).agg(
         *measured,
-        F.count(F.lit(1)).alias("n_points"),
+        size.alias("n_points"),
         F.min("pos").alias("min_pos"),
         F.max("pos").alias("max_pos"),
         F.max("_centre").alias("_centre"),
@@ -108,7 +110,7 @@ def with_duv(
     """
     ref = reference if reference is not None else reference_points(points, grid, keys)
     side = ref.select(*keys, "n_points", "min_pos", "max_pos", "u_ref", "v_ref", "ref_infinite")
-    joined = attach(with_uv(points), side, keys)
+    joined = attach(with_uv(points.drop("n_points")), side, keys)
     return joined.withColumns(
         {
             "duv": uv_distance(F.col("u_prime"), F.col("v_prime"), F.col("u_ref"), F.col("v_ref")),
@@ -158,6 +160,17 @@ def column_stats(points: DataFrame, keys: Sequence[str] = PANEL) -> DataFrame:
     )
 
 
+def with_vertical_order(points: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
+    """+ v_pos: the rank in (col_idx, row_idx) order (points need these and n_points).
+
+    Positions of a panel run from 0 without gaps, so its size tells how many points the
+    columns before a point hold: all full rows, and one more for columns of a partial last row.
+    """
+    full_rows = floor_div(F.col("n_points"), grid.cols)
+    partial = F.least(F.col("col_idx"), F.pmod(F.col("n_points"), grid.cols))
+    return points.withColumn("v_pos", (F.col("col_idx") * full_rows + partial + F.col("row_idx")).cast("long"))
+
+
 def with_row_averages(points: DataFrame, keys: Sequence[str] = PANEL) -> DataFrame:
     """+ row_avg_lum, row_avg_duv (points need row_idx and duv).
 

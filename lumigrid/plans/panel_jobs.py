@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumigrid.functions.numeric import round_half_even_scaled
+from lumigrid.grid import DEFAULT_GRID
 from lumigrid.operators import points as P
 from lumigrid.operators import heatmaps, reports, series, stats
 from lumigrid.plans import staging
@@ -22,18 +23,21 @@ def current_readings(spark: SparkSession, root: str) -> DataFrame:
     return _current_points(read_table(spark, root, "readings"))
 
 
-def analysis(spark: SparkSession, root: str, staged: bool = True, extra: bool = False) -> PanelAnalysis:
-    """The current points' analysis. Jobs that need one result of it alone set
-    ``staged`` to False: they are one lazy plan and write nothing. The long free
-    text in ``extra`` is left out unless asked for."""
-    points = current_readings(spark, root)
-    return PanelAnalysis(points if extra else points.drop("extra"), staged=staged)
+def analysis(spark: SparkSession, root: str, staged: bool = True) -> PanelAnalysis:
+    """The current points' analysis, without the long free text in ``extra``. Jobs that
+    need one result of it alone set ``staged`` to False: they are one lazy plan and write nothing."""
+    return PanelAnalysis(current_readings(spark, root).drop("extra"), staged=staged)
 
 
 def single(spark: SparkSession, root: str) -> PanelAnalysis:
     return analysis(spark, root, staged=False)
 
 
+def _in_vertical_order(spark: SparkSession, root: str) -> DataFrame:
+    """Current points with grid place and v_pos, all from position and panel size."""
+    return P.with_vertical_order(P.with_grid(_current_points(read_table(spark, root, "readings"), sized=True)))
+
+
 def current_points(spark: SparkSession, root: str) -> DataFrame:
     """Current points: per panel only its latest measurement, each point once, NaN as null.
 
@@ -99,12 +103,13 @@ def row_averages(spark: SparkSession, root: str) -> DataFrame:
 
 def column_averages(spark: SparkSession, root: str) -> DataFrame:
     """Every point with the mean luminance and colour distance of its grid column."""
-    return analysis(spark, root).enriched.select("panel_id", "pos", "col_idx", "col_avg_lum", "col_avg_duv")
+    a = analysis(spark, root)
+    return P.with_column_info(a.with_duv, columns=a.columns).select("panel_id", "pos", "col_idx", "col_avg_lum", "col_avg_duv")
 
 
 def vertical_order(spark: SparkSession, root: str) -> DataFrame:
     """Every point's rank in column-major order (v_pos)."""
-    return analysis(spark, root).enriched.select("panel_id", "pos", "row_idx", "col_idx", "v_pos")
+    return _in_vertical_order(spark, root).select("panel_id", "pos", "row_idx", "col_idx", "v_pos")
 
 
 def row_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -128,9 +133,11 @@ def enriched_points(spark: SparkSession, root: str) -> DataFrame:
 
 def preview(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """First k points of every panel with colour, distance, grid place and row means."""
-    a = analysis(spark, root, extra=True)
-    # The means cover whole rows, so the head is taken after they are attached.
-    return a.row_averaged.where(F.col("pos") < k).select(
+    points = _current_points(read_table(spark, root, "readings"), sized=True)
+    # The means cover whole rows, so all points of the first rows are needed, and the centre for its colour.
+    in_rows = F.col("pos") < F.ceil(F.lit(k) / DEFAULT_GRID.cols) * DEFAULT_GRID.cols
+    few = staging.stage(points.where(in_rows | (F.col("pos") == DEFAULT_GRID.centre)), "first-rows")
+    return PanelAnalysis(few, staged=False).row_averaged.where(F.col("pos") < k).select(
         "panel_id", "pos", "name", "lum", "cie_x", "cie_y", "extra", "u_prime", "v_prime", "duv",
         "row_idx", "col_idx", "row_avg_lum", "row_avg_duv",
     )
@@ -203,13 +210,12 @@ def horizontal_series(spark: SparkSession, root: str) -> DataFrame:
 def vertical_series(spark: SparkSession, root: str) -> DataFrame:
     """Measured values in vertical order with text labels, stacked with the vertical trend."""
     a = analysis(spark, root)
-    return series.vertical_series(a.enriched, a.vertical_trend)
+    return series.vertical_series(P.with_vertical_order(a.with_duv), a.vertical_trend)
 
 
 def position_sample(spark: SparkSession, root: str) -> DataFrame:
     """Up to 20 evenly spaced points per panel in vertical order, ends included."""
-    a = analysis(spark, root)
-    return series.position_sample(a.enriched, a.reference.select("panel_id", "n_points"))
+    return series.position_sample(_in_vertical_order(spark, root))
 
 
 def interpolate(spark: SparkSession, root: str) -> DataFrame:

@@ -38,3 +38,10 @@ def test_results_read_only_their_columns(spark, data_dir):
     assert "lum:double" not in grid and "cie_x" not in grid and "extra" not in grid
     report = _plan(J.luminance_report(spark, root))
     assert "readings.parquet" in report and "extra" not in report
+
+
+def test_vertical_order_needs_positions_alone(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    for job in (J.vertical_order, J.position_sample):
+        plan = _plan(job(spark, root))
+        assert "lum:double" not in plan and "cie_x" not in plan and plan.split("\n\n")[0].count("Join") == 1
