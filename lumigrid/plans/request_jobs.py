@@ -20,6 +20,7 @@ from lumigrid.functions.numeric import format_fixed
 from lumigrid.grid import Grid
 from lumigrid.operators import heatmaps, reports, selection, series
 from lumigrid.operators.keyed import attach
+from lumigrid.operators.points import with_vertical_order
 from lumigrid.plans import staging
 from lumigrid.plans.analysis import PanelAnalysis
 from lumigrid.sources.readings import current_points
@@ -91,7 +92,12 @@ class RequestBatch:
     def accepted(self) -> DataFrame:
         """(request_id, panel_id, grid_cols, grid_rows, include_trend) of accepted requests."""
         ok = self.status.where(F.col("ok")).select("request_id")
-        return self.selected.join(ok, "request_id").join(self.grids, "request_id")
+        return staging.stage(self.selected.join(ok, "request_id").join(self.grids, "request_id"), "accepted")
+
+    @cached_property
+    def results(self) -> PanelAnalysis:
+        """The analysis of what accepted requests need; nothing more is computed for the others."""
+        return self.analysis.only(self.accepted)
 
     def per_request(self, per_key: DataFrame) -> DataFrame:
         """Join a result keyed by (grid_cols, grid_rows, panel_id) to accepted requests."""
@@ -103,7 +109,7 @@ class RequestBatch:
         ``place`` numbers a panel's rows from 0; stretches of it are joined apart,
         so a very large panel spreads over many tasks.
         """
-        extent = self.analysis.reference.select(*GRID_KEYS, "min_pos", "max_pos")
+        extent = self.results.reference.select(*GRID_KEYS, "min_pos", "max_pos")
         side = self.accepted.join(extent, GRID_KEYS)
         if place == "pos":
             return attach(per_point, side, GRID_KEYS)
@@ -121,7 +127,7 @@ def request_batch_status(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _summary(b: RequestBatch) -> DataFrame:
-    return b.per_request(b.analysis.summary()).select(
+    return b.per_request(b.results.summary()).select(
         "request_id", "panel_id", "n_points", "is_complete", "avg_lum", "max_lum", "min_lum",
         "uniformity_pct", "avg_duv", "max_duv", "color_uniformity",
     )
@@ -130,7 +136,7 @@ def _summary(b: RequestBatch) -> DataFrame:
 def request_reports(spark: SparkSession, root: str) -> DataFrame:
     """Per accepted request and panel: luminance and colour statistics as display text."""
     b = RequestBatch(spark, root)
-    a = b.analysis
+    a = b.results
     lum = reports.luminance_report(a.luminance, GRID_KEYS)
     col = reports.color_report(a.duv_stats, a.color_uniformity, GRID_KEYS).select(
         *GRID_KEYS,
@@ -157,13 +163,13 @@ def _request_cells(a: PanelAnalysis) -> DataFrame:
 def request_heatmaps(spark: SparkSession, root: str) -> DataFrame:
     """Per accepted request: luminance and colour-distance cells of every selected complete panel."""
     b = RequestBatch(spark, root)
-    return b.per_request(_request_cells(b.analysis)).select(
+    return b.per_request(_request_cells(b.results)).select(
         "request_id", "panel_id", "metric", "grid_x", "grid_y", "value", "label"
     )
 
 
 def _trends(b: RequestBatch) -> DataFrame:
-    a = b.analysis
+    a = b.results
     h = a.horizontal_trend.withColumn("direction", F.lit("horizontal"))
     v = a.vertical_trend.withColumn("direction", F.lit("vertical"))
     return h.unionByName(v)
@@ -177,10 +183,10 @@ def request_trends(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _series(b: RequestBatch) -> DataFrame:
-    a = b.analysis
+    a = b.results
     k = a.keys
     h = series.horizontal_series(a.with_duv, None, k).withColumn("direction", F.lit("horizontal"))
-    v = series.vertical_series(a.enriched, None, k, labelled=False).withColumn("direction", F.lit("vertical"))
+    v = series.vertical_series(with_vertical_order(a.with_duv, a.grid), None, k, labelled=False).withColumn("direction", F.lit("vertical"))
     measured = h.unionByName(v)
     measured = b.points_per_request(measured, "seq")
     tr = _trends(b)
@@ -211,7 +217,7 @@ def analysis_request_run(spark: SparkSession, root: str, out_dir: str | None = N
     the session's checkpoint folder). Returns the per-request panel summary.
     """
     b = RequestBatch(spark, root)
-    a = b.analysis
+    a = b.results
     if out_dir is None:
         out_dir = staging.work_folder(spark, "analysis-run")
     out = out_dir.rstrip("/")
