@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
@@ -23,6 +23,8 @@ from lumigrid.grid import DEFAULT_GRID, Grid
 PANEL = ("panel_id",)
 # Decimals of heatmap labels per metric.
 LABEL_DECIMALS = {"lum": 1, "duv": 4}
+# A cell is dark below this share of the panel's mean luminance.
+DARK = 0.9
 
 
 def complete_cells(points: DataFrame, extent: DataFrame, grid: Grid = DEFAULT_GRID, keys: Sequence[str] = PANEL) -> DataFrame:
@@ -103,15 +105,18 @@ def _components_udf(cell_lists: pd.Series, cols: pd.Series) -> pd.Series:
     return pd.Series([_label_components(c, int(k)) for c, k in zip(cell_lists, cols)])
 
 
-def dark_regions(cells: DataFrame, panel_mean: DataFrame, grid: Grid = DEFAULT_GRID, keys: Sequence[str] = PANEL, factor: float = 0.9) -> DataFrame:
+def is_dark(factor: float = DARK) -> Column:
+    """Whether a cell's lum lies below a share of its panel's mean (avg_lum); null without a reading."""
+    return F.col("lum") < F.lit(factor) * F.col("avg_lum")
+
+
+def dark_regions(cells: DataFrame, panel_mean: DataFrame, grid: Grid = DEFAULT_GRID, keys: Sequence[str] = PANEL, factor: float = DARK) -> DataFrame:
     """Connected regions (shared edges) of dark cells: lum below factor * panel mean.
 
     cells: complete-panel cells with lum; panel_mean: keys, avg_lum.
     Returns keys, region_id (smallest pos), n_cells, min_lum, mean_lum.
     """
-    dark = cells.join(panel_mean, list(keys)).where(
-        F.col("lum").isNotNull() & (F.col("lum") < F.lit(factor) * F.col("avg_lum"))
-    ).select(*keys, "pos", "lum", grid.cols.alias("_c"))
+    dark = cells.join(panel_mean, list(keys)).where(is_dark(factor)).select(*keys, "pos", "lum", grid.cols.alias("_c"))
     per_panel = dark.groupBy(*keys).agg(
         F.array_sort(F.collect_list("pos")).alias("_cells"), F.max("_c").alias("_c")
     )
