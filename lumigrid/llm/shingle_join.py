@@ -31,7 +31,7 @@ from lumigrid.plans.staging import stage
 SHINGLE_WORDS = 5
 SIMILARITY = 75  # percent of the union
 BANDS, ROWS = 48, 4
-BITMAP_WORDS = 8  # of 64 bits
+BITMAP_WORDS = 8  # of 64 bits; documents with more shingles than bits also have a wide bitmap
 
 
 def shingle_sets(column: pa.Array, shingle_words: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -50,34 +50,46 @@ def shingle_sets(column: pa.Array, shingle_words: int = SHINGLE_WORDS) -> Iterat
                 yield np.unique(hashes[cuts[k] : cuts[k + 1]])
 
 
+def _wide_words(band: float) -> int:
+    """Words of a wide bitmap with about a bit for each shingle of the band's documents; 0 where the short one does."""
+    words = 1 << max(0, int(np.ceil(np.log2((100 / SIMILARITY) ** band / 64))))
+    return words if words > BITMAP_WORDS else 0
+
+
+def _parities(shingles: np.ndarray, words: int) -> np.ndarray:
+    """A bitmap in which each shingle flips one bit, so every bit that differs stands for a shingle that only one document has."""
+    flips = np.bincount((shingles & np.uint64(64 * words - 1)).astype(np.int64), minlength=64 * words) & 1
+    return np.packbits(flips.astype(np.uint8), bitorder="little").view(np.int64)
+
+
 def _signatures(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, digest of the set, bitmap, tile keys); without shingles all but the count are null."""
+    """(doc_id, n_shingles, digest of the set, bitmap, wide bitmap, tile keys); without shingles all but the count are null."""
     factors = np.random.default_rng(5).integers(0, 1 << 31, (2, BANDS * ROWS), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
     steps = np.arange(1, ROWS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) | np.uint64(1)
 
     def sign(batches):
         for batch in batches:
-            sizes, digests, bitmaps, keys = [], [], [], []
+            sizes, digests, bitmaps, wide, keys = [], [], [], [], []
             for shingles in shingle_sets(batch.column("text")):
                 sizes.append(len(shingles))
                 if not len(shingles):
-                    digests.append(None), bitmaps.append(None), keys.append(None)
+                    digests.append(None), bitmaps.append(None), wide.append(None), keys.append(None)
                     continue
                 digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
-                # Each shingle flips one bit, so every differing bit stands for a shingle that only one document has.
-                flips = np.bincount((shingles & np.uint64(64 * BITMAP_WORDS - 1)).astype(np.int64), minlength=64 * BITMAP_WORDS) & 1
-                bitmaps.append(np.packbits(flips.astype(np.uint8)).view(np.int64))
+                bitmaps.append(_parities(shingles, BITMAP_WORDS))
+                # Wide enough for the next band, where the document is compared as well.
+                wide.append(_parities(shingles, words) if (words := _wide_words(_band_of(len(shingles)) + 1)) else [])
                 short, least = (shingles >> np.uint64(32)).astype(np.uint32), np.full(BANDS * ROWS, 0xFFFFFFFF, np.uint32)
                 for k in range(0, len(short), 1024):
                     np.minimum(least, (short[k : k + 1024, None] * factors[0] + factors[1]).min(axis=0), out=least)
                 bands = W.mix((least.reshape(BANDS, ROWS).astype(np.uint64) * steps).sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
                 keys.append(bands.view(np.int64))
             longs = pa.list_(pa.int64())
-            arrays = [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(bitmaps, longs), pa.array(keys, longs)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *arrays], ["doc_id", "n_shingles", "digest", "bitmap", "keys"])
+            arrays = [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(bitmaps, longs), pa.array(wide, longs), pa.array(keys, longs)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *arrays], ["doc_id", "n_shingles", "digest", "bitmap", "wide", "keys"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(sign, f"doc_id {id_type}, n_shingles long, digest binary, bitmap array<long>, keys array<long>")
+    return docs.select("doc_id", "text").mapInArrow(sign, f"doc_id {id_type}, n_shingles long, digest binary, bitmap array<long>, wide array<long>, keys array<long>")
 
 
 def _sets(docs: DataFrame) -> DataFrame:
@@ -90,6 +102,21 @@ def _sets(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(collect, f"id {id_type}, shingles array<long>")
 
 
+def _band_of(size: int) -> int:
+    return int(np.floor(np.log(size) / np.log(100 / SIMILARITY) + 1e-9))
+
+
+def _fit_wide(band: str) -> Column:
+    """The wide bitmap in the width of the tile's band; halves laid over each other give one of half the width."""
+    wide = F.col("wide")
+    widths = [_wide_words(k) for k in range(_band_of(1 << 62))]
+    first = next(k for k, words in enumerate(widths) if words)
+    words = F.when(F.col(band) < first, 0).otherwise(F.get(F.array(*map(F.lit, widths)), F.col(band)))
+    half = (F.size(wide) / 2).cast("int")
+    folded = F.zip_with(F.slice(wide, 1, half), F.slice(wide, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+    return F.when(words == 0, F.array().cast("array<long>")).when(F.size(wide) > words, folded).otherwise(wide)
+
+
 def _band(size: str) -> Column:
     return F.floor(F.log(F.col(size).cast("double")) / np.log(100 / SIMILARITY) + 1e-9)
 
@@ -101,8 +128,14 @@ def _differing(a: str, b: str) -> Column:
 
 def _possible(a: str, b: str) -> Column:
     """Whether the differing bits leave room for enough overlap. As a join condition it keeps other pairs from being made."""
-    most = (F.col(f"{a}.n") + F.col(f"{b}.n") - _differing(a, b)) / 2
-    return 100 * most >= SIMILARITY * (F.col(f"{a}.n") + F.col(f"{b}.n") - most)
+    bits = F.zip_with(F.col(f"{a}.wide"), F.col(f"{b}.wide"), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    total = F.col(f"{a}.n") + F.col(f"{b}.n")
+
+    def enough(differing: Column) -> Column:
+        most = (total - differing) / 2
+        return 100 * most >= SIMILARITY * (total - most)
+
+    return enough(_differing(a, b)) & ((F.size(f"{a}.wide") == 0) | enough(F.aggregate(bits, F.lit(0), lambda done, n: done + n)))
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -131,7 +164,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # Sizes of linked documents differ by a third at most, so each meets its own band and the next.
     band = _band("n")
     tiles = keyed.join(shared, "key").select("doc_id", "key", F.explode(F.array(band, band + 1)).alias("band"))
-    doc = F.struct(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "bitmap", _band("n_shingles").alias("band"))
+    doc = F.struct(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "bitmap", _fit_wide("band").alias("wide"), _band("n_shingles").alias("band"))
     tiles = stage(tiles.join(firsts, "doc_id").select("key", "band", doc.alias("doc")), "tiles")
     sets = stage(_sets(docs.join(tiles.select(F.col("doc.id").alias("doc_id")).distinct(), "doc_id", "left_semi")), "shingles")
 
