@@ -93,19 +93,17 @@ class Aligner:
         ranks = {bytes(map(written.__getitem__, token)): k for token, k in vocabulary.items() if k not in special}
         self.byte_level = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
-        self.a_bytes = [b""] * (max(ranks.values()) + 1)
-        for token, k in ranks.items():
-            self.a_bytes[k] = token
         size = range(self.pieces.get_piece_size())
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.pieces.is_byte(k) else p.replace("▁", " ").encode() for k, p in zip(size, map(self.pieces.id_to_piece, size), strict=True)]
-        self.a_sizes, self.b_sizes = (np.fromiter(map(len, tokens), np.int64) for tokens in (self.a_bytes, self.b_bytes))
+        self.a_sizes, self.b_sizes = np.zeros(max(ranks.values()) + 1, np.int64), np.fromiter(map(len, self.b_bytes), np.int64)
+        self.a_sizes[list(ranks.values())] = list(map(len, ranks))
 
     def __call__(self, texts: list[str | None]) -> Alignment:
         texts = [text or "" for text in texts]
         all_a, all_b, sizes = [], [], []
         for text, b in zip(texts, self.pieces.encode(texts, num_threads=1), strict=True):
-            a, whole = self.byte_level.encode_ordinary(" " + text) if text else [], b" " + text.encode()
-            if b"".join(map(self.a_bytes.__getitem__, a)) != whole or b"".join(map(self.b_bytes.__getitem__, b)) != whole:
+            a = self.byte_level.encode_ordinary(" " + text) if text else []  # these tokens spell any text
+            if b"".join(map(self.b_bytes.__getitem__, b)) != b" " + text.encode():
                 a = b = []
             all_a.append(np.array(a, np.int64))
             all_b.append(np.array(b, np.int64))
@@ -189,7 +187,7 @@ def _summaries(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
 
     def summarise(batches):
         aligner = Aligner(*models)
-        written = _GroupText(max(len(aligner.a_bytes), len(aligner.b_bytes)))
+        written = _GroupText(max(len(aligner.a_sizes), len(aligner.b_sizes)))
         for batch in batches:
             for first, end, found in _aligned(batch.column("text"), aligner):
                 n = end - first
