@@ -98,6 +98,14 @@ def exact_mean(c: Column) -> Column:
     return F.when(fits, dec).otherwise(F.avg(c))
 
 
+def steady_mean(c: Column) -> Column:
+    """Mean of the non-null values to 18 decimal places, the same in whatever order they are
+    summed, so equal sets of values tie. Values or sums too large for this give the double mean."""
+    as_dec = c.try_cast("decimal(38,18)")
+    dec = F.try_avg(as_dec).cast("double")
+    return F.when((F.count(as_dec) == F.count(c)) & dec.isNotNull(), dec).otherwise(F.avg(c))
+
+
 def floor_div(a: Column, b: Column) -> Column:
     """Integer floor division of longs (b > 0), exact for any long a."""
     return ((a - F.pmod(a, b)) / b).cast("long")

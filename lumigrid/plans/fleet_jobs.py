@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumigrid.operators import fleet, heatmaps, hull, points as P, stats
+from lumigrid.functions.numeric import exact_mean, is_finite, steady_mean
+from lumigrid.operators import fleet, heatmaps, hull, points as P, replacements, stats
 from lumigrid.plans import staging
 from lumigrid.plans.analysis import PanelAnalysis
 from lumigrid.plans.panel_jobs import analysis, current_readings
@@ -199,3 +200,15 @@ def panel_pattern_clusters(spark: SparkSession, root: str, k: int = 4) -> DataFr
     rel = _relative_cells(a)
     vectors = staging.stage(fleet.map_vectors(rel, 135), "map-vectors")
     return fleet.pattern_clusters(vectors, k)
+
+
+def replacement_panels(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """For every panel the k others nearest in mean colour whose mean luminance differs by at most 2%,
+    to replace it in a wall of displays. Panels without colour or luminance take no part."""
+    panels = P.with_uv(current_readings(spark, root)).groupBy("panel_id").agg(
+        exact_mean(F.col("lum")).alias("avg_lum"), steady_mean(F.col("u_prime")).alias("u"), steady_mean(F.col("v_prime")).alias("v")
+    )
+    usable = is_finite(F.col("avg_lum")) & (F.col("avg_lum") > 0) & is_finite(F.col("u")) & is_finite(F.col("v"))
+    return replacements.closest_in_color(panels.where(usable), k).select(
+        "panel_id", "rank", "match_id", "color_distance", (100 * (F.col("match_lum") - F.col("avg_lum")) / F.col("avg_lum")).alias("lum_diff_pct")
+    )

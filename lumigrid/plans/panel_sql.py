@@ -371,3 +371,17 @@ SELECT panel_id, CAST(all_rows AS BIGINT) AS n_rows, CAST(all_rows - all_distinc
        ingested_at > measured_at + INTERVAL 24 HOURS AS late, last_arrival > ingested_at AS stale_arrival
 FROM k WHERE rk = 1
 """
+
+REPLACEMENT_PANELS_SQL = CURRENT_POINTS_CTE + """
+, panels AS (
+  SELECT panel_id, l.avg_lum, avg(u_prime::DECIMAL(38, 18))::DOUBLE AS u, avg(v_prime::DECIMAL(38, 18))::DOUBLE AS v
+  FROM uv JOIN lum_stats l USING (panel_id) GROUP BY panel_id, l.avg_lum HAVING l.avg_lum > 0 AND count(u_prime) > 0
+), matches AS (
+  SELECT a.panel_id, b.panel_id AS match_id, sqrt((a.u - b.u) * (a.u - b.u) + (a.v - b.v) * (a.v - b.v)) AS color_distance,
+         100 * (b.avg_lum - a.avg_lum) / a.avg_lum AS lum_diff_pct
+  FROM panels a JOIN panels b ON a.panel_id <> b.panel_id AND 100 * abs(a.avg_lum - b.avg_lum) <= 2 * a.avg_lum
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY panel_id ORDER BY color_distance, match_id)::INTEGER AS rank FROM matches
+)
+SELECT panel_id, rank, match_id, color_distance, lum_diff_pct FROM ranked WHERE rank <= 5
+"""
