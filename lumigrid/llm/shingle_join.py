@@ -4,7 +4,9 @@ Documents with equal shingle sets count as one. The others meet in tiles: a tile
 holds documents of one size band that share a key made of min-hashes. In a tile,
 hashed bitmaps come first: bits that differ between two documents bound their
 overlap from above, and only pairs that can still reach the threshold have their
-sorted shingle arrays intersected.
+sorted shingle arrays intersected. Long documents would fill such a bitmap. They have
+a wider one, and from about 1,300 shingles on it holds a share of them, picked by
+hash; the bound then leaves room for chance, which exceeds it once in 10^9 pairs.
 
 Two documents at the threshold miss all ``BANDS`` keys with a probability of
 about 1e-8. Members of a tile are compared with its first document, then only
@@ -32,6 +34,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 75  # percent of the union
 BANDS, ROWS = 48, 4
 BITMAP_WORDS = 8  # of 64 bits
+LONG_BAND = 22  # size band from which documents are compared by wide bitmaps: 561 shingles
+WIDE_WORDS = 32
+CHANCE = 20.7  # -ln of the probability that a linked pair's differing bits exceed their bound
 
 
 def shingle_sets(column: pa.Array, shingle_words: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -50,34 +55,53 @@ def shingle_sets(column: pa.Array, shingle_words: int = SHINGLE_WORDS) -> Iterat
                 yield np.unique(hashes[cuts[k] : cuts[k + 1]])
 
 
+def _parities(shingles: np.ndarray, words: int) -> np.ndarray:
+    """A bitmap in which each shingle flips one bit, so every bit that differs stands for a shingle that only one document has."""
+    flips = np.bincount((shingles & np.uint64(64 * words - 1)).astype(np.int64), minlength=64 * words) & 1
+    return np.packbits(flips.astype(np.uint8)).view(np.int64)
+
+
+def _halvings(band: int) -> int:
+    """How often the shingles of a tile's long documents are halved to fit a wide bitmap."""
+    return max(0, 5 * (band - LONG_BAND) // 12)
+
+
+def _wide_bitmaps(shingles: np.ndarray) -> list[np.ndarray]:
+    """Wide bitmaps for the document's own size band and the next; none for short documents."""
+    band = int(np.floor(np.log(len(shingles)) / np.log(100 / SIMILARITY) + 1e-9))
+    if band + 1 < LONG_BAND:
+        return []
+    picked = [np.uint64((1 << _halvings(b)) - 1) for b in (band, band + 1)]
+    return [_parities(shingles[(shingles >> np.uint64(16)) & mask == 0], WIDE_WORDS) for mask in picked]
+
+
 def _signatures(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, digest of the set, bitmap, tile keys); without shingles all but the count are null."""
+    """(doc_id, n_shingles, digest of the set, bitmap, wide bitmaps, tile keys); without shingles all but the count are null."""
     factors = np.random.default_rng(5).integers(0, 1 << 31, (2, BANDS * ROWS), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
     steps = np.arange(1, ROWS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) | np.uint64(1)
 
     def sign(batches):
         for batch in batches:
-            sizes, digests, bitmaps, keys = [], [], [], []
+            sizes, digests, bitmaps, wide, keys = [], [], [], [], []
             for shingles in shingle_sets(batch.column("text")):
                 sizes.append(len(shingles))
                 if not len(shingles):
-                    digests.append(None), bitmaps.append(None), keys.append(None)
+                    digests.append(None), bitmaps.append(None), wide.append(None), keys.append(None)
                     continue
                 digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
-                # Each shingle flips one bit, so every differing bit stands for a shingle that only one document has.
-                flips = np.bincount((shingles & np.uint64(64 * BITMAP_WORDS - 1)).astype(np.int64), minlength=64 * BITMAP_WORDS) & 1
-                bitmaps.append(np.packbits(flips.astype(np.uint8)).view(np.int64))
+                bitmaps.append(_parities(shingles, BITMAP_WORDS))
+                wide.append(_wide_bitmaps(shingles))
                 short, least = (shingles >> np.uint64(32)).astype(np.uint32), np.full(BANDS * ROWS, 0xFFFFFFFF, np.uint32)
                 for k in range(0, len(short), 1024):
                     np.minimum(least, (short[k : k + 1024, None] * factors[0] + factors[1]).min(axis=0), out=least)
                 bands = W.mix((least.reshape(BANDS, ROWS).astype(np.uint64) * steps).sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
                 keys.append(bands.view(np.int64))
             longs = pa.list_(pa.int64())
-            arrays = [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(bitmaps, longs), pa.array(keys, longs)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *arrays], ["doc_id", "n_shingles", "digest", "bitmap", "keys"])
+            arrays = [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(bitmaps, longs), pa.array(wide, pa.list_(longs)), pa.array(keys, longs)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *arrays], ["doc_id", "n_shingles", "digest", "bitmap", "wide", "keys"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(sign, f"doc_id {id_type}, n_shingles long, digest binary, bitmap array<long>, keys array<long>")
+    return docs.select("doc_id", "text").mapInArrow(sign, f"doc_id {id_type}, n_shingles long, digest binary, bitmap array<long>, wide array<array<long>>, keys array<long>")
 
 
 def _sets(docs: DataFrame) -> DataFrame:
@@ -105,6 +129,27 @@ def _possible(a: str, b: str) -> Column:
     return 100 * most >= SIMILARITY * (F.col(f"{a}.n") + F.col(f"{b}.n") - most)
 
 
+def _possible_long(a: str, b: str) -> Column:
+    """The same for long documents, by their wide bitmaps."""
+    bits = F.zip_with(F.col(f"{a}.wide"), F.col(f"{b}.wide"), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differing = F.aggregate(bits, F.lit(0), lambda done, n: done + n)
+    most = (F.col(f"{a}.n") + F.col(f"{b}.n")) * ((100 - SIMILARITY) / (100 + SIMILARITY))
+    halvings = F.greatest(F.lit(0), F.floor(5 * (F.col("band") - LONG_BAND) / 12))
+    expected = most * F.pow(F.lit(0.5), halvings)
+    # Bernstein's bound on how many more of the differing shingles may have been picked.
+    chance = CHANCE / 3 + F.sqrt(CHANCE * CHANCE / 9 + 2 * CHANCE * expected)
+    return differing <= expected + F.when(halvings > 0, chance).otherwise(1e-6)
+
+
+def _meet(left: DataFrame, right: DataFrame, a: str, b: str, condition: Column) -> DataFrame:
+    """Pairs of documents ``a`` and ``b`` of one tile that may be linked. Long documents meet in a
+    join of their own, so that the plain comparison of all others stays in generated code."""
+    tile, is_long = ["key", "band"], F.col("band") >= LONG_BAND
+    short = left.where(~is_long).join(right.where(~is_long), tile).where(condition & _possible(a, b))
+    long = left.where(is_long).join(right.where(is_long), tile).where(condition & _possible_long(a, b))
+    return short.select(a, b).union(long.select(a, b))
+
+
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose shingle arrays share enough."""
     for end in ("a", "b"):
@@ -131,13 +176,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # Sizes of linked documents differ by a third at most, so each meets its own band and the next.
     band = _band("n")
     tiles = keyed.join(shared, "key").select("doc_id", "key", F.explode(F.array(band, band + 1)).alias("band"))
-    doc = F.struct(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "bitmap", _band("n_shingles").alias("band"))
+    own = _band("n_shingles")
+    wide = F.when(F.col("band") >= LONG_BAND, F.get("wide", (F.col("band") - own).cast("int"))).alias("wide")
+    doc = F.struct(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "bitmap", wide, own.alias("band"))
     tiles = stage(tiles.join(firsts, "doc_id").select("key", "band", doc.alias("doc")), "tiles")
     sets = stage(_sets(docs.join(tiles.select(F.col("doc.id").alias("doc_id")).distinct(), "doc_id", "left_semi")), "shingles")
 
     tile = ["key", "band"]
     hubs = tiles.groupBy(*tile).agg(F.min("doc").alias("hub"))
-    pairs = tiles.join(hubs, tile).where((F.col("doc.id") != F.col("hub.id")) & _possible("doc", "hub"))
+    pairs = _meet(tiles, hubs, "doc", "hub", F.col("doc.id") != F.col("hub.id"))
     nearest = pairs.groupBy(F.col("doc.id").alias("b")).agg(F.min(F.struct(_differing("doc", "hub"), "hub.id")).alias("hub"))
     links = stage(_linked(nearest.select(F.col("hub.id").alias("a"), "b"), sets), "hub-links")
 
@@ -149,7 +196,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     apart = grouped.join(main, tile).where("of <> main").select(*tile, F.col("doc").alias("other"), F.col("of").alias("other_of"))
     # Documents of one band share two tiles of each key; they are compared in that of their own band.
     once = F.col("band") == F.greatest("doc.band", "other.band")
-    rest = apart.join(grouped, tile).where((F.col("other_of") != F.col("of")) & once & _possible("doc", "other"))
+    rest = _meet(apart, grouped, "doc", "other", (F.col("other_of") != F.col("of")) & once)
     rest = rest.select(F.least("other.id", "doc.id").alias("a"), F.greatest("other.id", "doc.id").alias("b")).distinct()
     more = _linked(rest, sets)
 
