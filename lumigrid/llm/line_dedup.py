@@ -1,10 +1,11 @@
 """Line de-duplication with levelled sorted runs of line hashes.
 
-A corpus arrives in batches. Each batch adds one sorted run: for every line key
-the number of documents that hold it and the largest of their ids. When a level
-has ``FAN_IN`` runs they are merged into one run of the next level, so a key is
-rewritten only as often as there are levels. Lines are then dropped by a merge
-anti-join with the runs. All of it is DataFrame work inside Spark.
+A corpus is taken in batches, from the largest document ids down. An anti-join with
+the runs so far finds the lines that no earlier batch holds; each of them stays in
+the largest document of its batch. The batch then adds one sorted run: for every line
+key the number of documents that hold it and the largest of their ids. When a level
+has more than ``FAN_IN`` runs they are merged into one run of the next level, so a key
+is rewritten only as often as there are levels. All of it is DataFrame work inside Spark.
 """
 
 from __future__ import annotations
@@ -17,8 +18,10 @@ from lumigrid.plans.staging import work_folder
 
 MIN_CHARS = 40
 MIN_DOCS = 5
-BATCHES = 4
+BATCHES = 6
 FAN_IN = 4
+# Document ids looked at to cut the corpus into batches of about equal size.
+SAMPLED_IDS = 1000
 
 
 class LineRuns:
@@ -50,19 +53,30 @@ class LineRuns:
             self._write(self._merged(self.spark.read.parquet(*full)), level + 1)
             level += 1
 
+    def _stored(self) -> DataFrame:
+        return self.spark.read.parquet(*[path for level in self.levels for path in level])
+
     def merged(self) -> DataFrame:
         """All runs as one: (key, n_docs, last_doc)."""
-        return self._merged(self.spark.read.parquet(*[path for level in self.levels for path in level]))
+        return self._merged(self._stored())
 
     def unseen(self, lines: DataFrame) -> DataFrame:
         """The rows of a new batch whose key is in no run yet."""
-        return lines.join(self.merged().select("key"), "key", "left_anti")
+        return lines.join(self._stored().select("key"), "key", "left_anti") if self.written else lines
 
 
 def _lines(text):
     return F.split(F.coalesce(text, F.lit("")), "\n", -1)
 
 
+def _batch(docs: DataFrame, batches: int):
+    """The batch of a doc_id: 0 has the largest ids. Only the sizes of batches depend on the sample."""
+    by_chance = F.xxhash64(F.col("doc_id").cast("string"))
+    ids = sorted(r.doc_id for r in docs.select("doc_id").where("doc_id is not null").orderBy(by_chance).limit(SAMPLED_IDS).collect())
+    bounds = [ids[len(ids) * k // batches] for k in range(1, batches)] if ids else []
+    return sum((F.coalesce(F.col("doc_id") < F.lit(b), F.lit(False)).cast("int") for b in bounds), F.lit(0))
+
+
 def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS, batches: int = BATCHES) -> DataFrame:
     """Documents without the lines that many documents share: (doc_id, text, n_lines, n_dropped).
 
@@ -77,15 +91,18 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: i
     # A 64-bit key is enough: only a clash with a frequent line could drop another line.
     key = F.when(F.char_length(line) >= min_chars, F.xxhash64(line))
     keyed = docs.select("doc_id", F.posexplode(_lines(F.col("text"))).alias("at", "line")).select("doc_id", "at", key.alias("key"))
-    keyed = keyed.withColumn("batch", F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(batches)))
+    keyed = keyed.withColumn("batch", _batch(docs, batches))
     folder = work_folder(spark, "lines")
     keyed.write.partitionBy("batch").parquet(f"{folder}/keys")
     keyed = spark.read.schema(keyed.schema).parquet(f"{folder}/keys")
 
     runs = LineRuns(spark, f"{folder}/runs")
     for batch in range(batches):
-        runs.add(keyed.where((F.col("batch") == batch) & F.col("key").isNotNull()).select("key", "doc_id").distinct())
-    common = runs.merged().where(F.col("n_docs") >= min_docs).select("key", "last_doc")
+        lines = keyed.where((F.col("batch") == batch) & F.col("key").isNotNull()).select("key", "doc_id").distinct()
+        runs.unseen(lines).groupBy("key").agg(F.max("doc_id").alias("last_doc")).write.parquet(f"{folder}/holders/batch={batch}")
+        runs.add(lines)
+    frequent = runs.merged().where(F.col("n_docs") >= min_docs).select("key")
+    common = spark.read.parquet(f"{folder}/holders").select("key", "last_doc").join(frequent, "key")
 
     # Short lines have no key and never match; a number of their own spreads them over the join's tasks.
     spread = keyed.select("doc_id", "at", F.coalesce("key", F.xxhash64("doc_id", "at")).alias("key"))

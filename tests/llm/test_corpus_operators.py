@@ -78,6 +78,16 @@ def test_lines_shared_by_many_documents_stay_once(docs, nothing):
     assert line_dedup.drop_repeated_lines(nothing).count() == 0
 
 
+def test_batches_of_lines_meet_the_runs_before_them(docs, monkeypatch):
+    """Every batch is compared with the runs so far, and these are merged into a second level."""
+    asked, levels = [], []
+    unseen, merged = line_dedup.LineRuns.unseen, line_dedup.LineRuns.merged
+    monkeypatch.setattr(line_dedup.LineRuns, "unseen", lambda runs, lines: asked.append(runs.written) or unseen(runs, lines))
+    monkeypatch.setattr(line_dedup.LineRuns, "merged", lambda runs: levels.append(len(runs.levels)) or merged(runs))
+    line_dedup.drop_repeated_lines(docs)
+    assert len(asked) == line_dedup.BATCHES and asked == sorted(set(asked)) and levels[-1] > 1
+
+
 def test_line_runs_compact_and_know_their_lines(spark, tmp_path):
     runs = line_dedup.LineRuns(spark, str(tmp_path / "runs"), fan_in=2)
     for batch in range(6):
