@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lumigrid.operators import keyed
+from lumigrid.operators import keyed, selection
 from lumigrid.plans import panel_jobs, request_jobs
 from lumigrid.plans import request_sql as S
 from tests.compare import assert_same_rows, duckdb_frame
@@ -64,3 +64,36 @@ def test_series_hold_every_point_on_the_requested_grid(spark, data_dir, monkeypa
         assert found.panel_id.tolist() == expected.panel_id.tolist() and found.seq.tolist() == expected[seq].tolist()
         assert np.array_equal(found.t.astype(float), expected[t].astype(float), equal_nan=True)
         assert np.array_equal(found.value.astype(float), expected.lum.astype(float), equal_nan=True)
+
+
+def test_requests_for_every_panel_are_checked_without_pairs(spark, data_dir, monkeypatch):
+    """Requests for all panels meet the panels only once accepted; here a missing reading fails them all."""
+    requests = spark.createDataFrame(
+        [(1, 3, 1, None), (2, 1, 1, None), (3, None, 1, None), (4, 3, 1, ["a", "a", "x"]), (5, 3, 1, ["b"]), (6, 3, 1, [])],
+        "request_id long, grid_cols int, grid_rows int, panel_ids array<string>",
+    ).selectExpr("*", "true AS include_trend")
+    points = [(panel, pos, pos + 1.0, None if (panel, pos) == ("b", 1) else 5.0) for panel in "ab" for pos in range(3)]
+    readings = spark.createDataFrame(points, "panel_id string, pos long, name double, lum double").selectExpr(
+        "*", "0.3D AS cie_x", "0.3D AS cie_y", "timestamp'2026-09-01' AS measured_at", "timestamp'2026-09-01' AS ingested_at",
+        "CAST(NULL AS array<struct<key: string, value: string>>) AS extra",
+    )
+    tables = {"analysis_requests": requests, "readings": readings}
+    monkeypatch.setattr(request_jobs, "read_table", lambda spark, root, name: tables[name])
+    paired = []
+    pair = selection.pair_with_all
+    monkeypatch.setattr(selection, "pair_with_all", lambda some, panels: paired.append(some.count()) or pair(some, panels))
+    got = {r.request_id: tuple(r)[1:] for r in request_jobs.request_batch_status(spark, "").collect()}
+    assert got == {
+        1: (True, 2, 1, 1, False), 2: (True, 2, 1, 1, False), 3: (False, 2, None, None, False),
+        4: (True, 1, 1, 0, True), 5: (True, 1, 0, 1, False), 6: (True, 0, 0, 0, False),
+    }
+    assert paired == []
+
+
+def test_run_writes_points_once_for_all_requests(spark, data_dir, scratch):
+    summary = request_jobs.analysis_request_run(spark, os.path.join(data_dir, "sf0.001"), f"{scratch}/run").toPandas()
+    read = lambda name: spark.read.parquet(f"{scratch}/run/{name}")
+    points, pairs = read("enriched_points"), read("request_panels")
+    assert points.count() == points.select(*request_jobs.GRID_KEYS, "pos").distinct().count()
+    sizes = pairs.join(points, request_jobs.GRID_KEYS).groupBy("request_id", "panel_id").count().collect()
+    assert {(r.request_id, r.panel_id, r["count"]) for r in sizes} == set(zip(summary.request_id, summary.panel_id, summary.n_points))
