@@ -15,9 +15,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Positions per join bucket: 2**20 points, about 50 MB of point rows.
-BUCKET_SHIFT = 20
+# Positions per join bucket: 2**17 points, so that several buckets fit in one task.
+BUCKET_SHIFT = 17
 BUCKET = "_pos_bucket"
+# Points that one task joins: a few hundred bytes each while they are sorted and grouped.
+POINTS_PER_TASK = 1 << 19
+
+
+def join_tasks(table: DataFrame) -> int | None:
+    """How many tasks to join the points of a stored table in; None leaves it to Spark.
+
+    Spark sizes tasks by compressed bytes. Points compress to a few bytes each, so a
+    task of ordinary size would hold many millions of them.
+    """
+    tasks = table.count() // POINTS_PER_TASK + 1
+    default = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(tasks, default) if tasks > 8 else None
 
 
 def pos_bucket(pos: Column) -> Column:
@@ -37,14 +50,19 @@ def attach(
     max_pos: str = "max_pos",
     how: str = "inner",
     keep_bucket: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join ``per_key`` (one row per key, with the key's position range) onto ``points``.
 
     ``min_pos``/``max_pos`` in ``per_key`` must cover every position of the key's
-    points; they are used for bucketing only and dropped from the result.
+    points; they are used for bucketing only and dropped from the result. ``tasks``:
+    see :func:`join_tasks`.
     """
     side = per_key.withColumn(BUCKET, F.explode(bucket_range(F.col(min_pos), F.col(max_pos)))).drop(
         min_pos, max_pos
     )
-    joined = points.withColumn(BUCKET, pos_bucket(F.col("pos"))).join(side, [*keys, BUCKET], how)
+    points = points.withColumn(BUCKET, pos_bucket(F.col("pos")))
+    if tasks:
+        points = points.repartition(tasks, *keys, BUCKET)
+    joined = points.join(side, [*keys, BUCKET], how)
     return joined if keep_bucket else joined.drop(BUCKET)

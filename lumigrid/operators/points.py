@@ -101,16 +101,18 @@ def with_duv(
     grid: Grid = DEFAULT_GRID,
     keys: Sequence[str] = PANEL,
     reference: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """+ u_prime, v_prime, duv, duv_infinite, n_points.
 
     duv is the u'v' distance from the key's reference point, null when any term
     is null. duv_infinite marks points whose zero denominator (with non-zero x
-    and y) would make the distance infinite.
+    and y) would make the distance infinite. ``tasks``: see
+    :func:`lumigrid.operators.keyed.join_tasks`.
     """
     ref = reference if reference is not None else reference_points(points, grid, keys)
     side = ref.select(*keys, "n_points", "min_pos", "max_pos", "u_ref", "v_ref", "ref_infinite")
-    joined = attach(with_uv(points.drop("n_points")), side, keys)
+    joined = attach(with_uv(points.drop("n_points")), side, keys, tasks=tasks)
     return joined.withColumns(
         {
             "duv": uv_distance(F.col("u_prime"), F.col("v_prime"), F.col("u_ref"), F.col("v_ref")),

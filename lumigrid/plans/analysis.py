@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lumigrid.grid import DEFAULT_GRID, Grid
 from lumigrid.operators import hull, points as P, stats, trends, validation
+from lumigrid.operators.keyed import join_tasks
 from lumigrid.plans import staging
 
 
@@ -26,12 +27,16 @@ class PanelAnalysis:
         grid: Grid = DEFAULT_GRID,
         keys: Sequence[str] = ("panel_id",),
         staged: bool = True,
+        tasks: int | None = None,
     ):
         """``staged``: write the points and the per-point distance table once (see
         :mod:`lumigrid.plans.staging`) so every derived result reads them instead
-        of recomputing them from the raw tables."""
+        of recomputing them from the raw tables. ``tasks``: how many tasks join the
+        points with their panel's values (:func:`lumigrid.operators.keyed.join_tasks`);
+        staged points are counted for it."""
         self.staged = staged
         self.points = staging.stage(points, "points") if staged else points
+        self.tasks = join_tasks(self.points) if staged else tasks
         self.grid = grid
         self.keys = list(keys)
 
@@ -56,7 +61,7 @@ class PanelAnalysis:
     @cached_property
     def with_duv(self) -> DataFrame:
         """Points + u_prime, v_prime, duv, duv_infinite, n_points, row_idx, col_idx."""
-        df = P.with_grid(P.with_duv(self.points, self.grid, self.keys, self.reference), self.grid)
+        df = P.with_grid(P.with_duv(self.points, self.grid, self.keys, self.reference, self.tasks), self.grid)
         return self._stage(df, "points-duv")
 
     @cached_property

@@ -13,6 +13,7 @@ from lumigrid.functions.numeric import round_half_even_scaled
 from lumigrid.grid import DEFAULT_GRID
 from lumigrid.operators import points as P
 from lumigrid.operators import heatmaps, reports, series, stats
+from lumigrid.operators.keyed import join_tasks
 from lumigrid.plans import staging
 from lumigrid.plans.analysis import PanelAnalysis
 from lumigrid.sources.readings import current_points as _current_points
@@ -26,7 +27,8 @@ def current_readings(spark: SparkSession, root: str) -> DataFrame:
 def analysis(spark: SparkSession, root: str, staged: bool = True) -> PanelAnalysis:
     """The current points' analysis, without the long free text in ``extra``. Jobs that
     need one result of it alone set ``staged`` to False: they are one lazy plan and write nothing."""
-    return PanelAnalysis(current_readings(spark, root).drop("extra"), staged=staged)
+    tasks = None if staged else join_tasks(read_table(spark, root, "readings"))
+    return PanelAnalysis(current_readings(spark, root).drop("extra"), staged=staged, tasks=tasks)
 
 
 def single(spark: SparkSession, root: str) -> PanelAnalysis:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumigrid.functions.numeric import nan_to_null
-from lumigrid.operators.keyed import BUCKET, attach
+from lumigrid.operators.keyed import BUCKET, attach, join_tasks
 
 MEASURES = ("name", "lum", "cie_x", "cie_y")
 POINT_COLUMNS = ("panel_id", "pos", "name", "lum", "cie_x", "cie_y", "measured_at", "ingested_at", "extra")
@@ -67,7 +67,7 @@ def current_points(readings: DataFrame, current: DataFrame | None = None, sized:
     size = ["n_points"] if sized else []
     cur = (current_deliveries(readings) if current is None else current).withColumn("n_points", F.col("max_pos") + 1)
     cur = cur.select("panel_id", "ingested_at", "min_pos", "max_pos", *size)
-    joined = attach(readings, cur, ["panel_id", "ingested_at"], keep_bucket=True).select(*POINT_COLUMNS, *size, BUCKET)
+    joined = attach(readings, cur, ["panel_id", "ingested_at"], keep_bucket=True, tasks=join_tasks(readings)).select(*POINT_COLUMNS, *size, BUCKET)
     # Rows equal in panel, arrival and position are exact copies. Other columns are
     # no keys, so those that a result does not use are never read. The join output
     # is already clustered on (panel_id, ingested_at, bucket), a subset of the keys,
