@@ -12,6 +12,11 @@ from lumigrid.plans import panel_jobs, request_jobs
 from lumigrid.plans import request_sql as S
 from tests.compare import assert_same_rows, duckdb_frame
 
+# Results that accepted requests alone get.
+RESULTS = [
+    request_jobs.request_trends,
+]
+
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def root(request, data_dir):
@@ -88,6 +93,8 @@ def test_requests_for_every_panel_are_checked_without_pairs(spark, data_dir, mon
         4: (True, 1, 1, 0, True), 5: (True, 1, 0, 1, False), 6: (True, 0, 0, 0, False),
     }
     assert paired == []
+    for job in RESULTS:
+        assert {r.request_id for r in job(spark, "").collect()} == {4} and sum(paired) == 0
 
 
 def test_run_writes_points_once_for_all_requests(spark, data_dir, scratch):
