@@ -15,6 +15,7 @@ from tests.compare import assert_same_rows, duckdb_frame
 # Results that accepted requests alone get.
 RESULTS = [
     request_jobs.request_trends,
+    request_jobs.request_series,
 ]
 
 
