@@ -16,6 +16,7 @@ from tests.compare import assert_same_rows, duckdb_frame
 RESULTS = [
     request_jobs.request_trends,
     request_jobs.request_series,
+    request_jobs.request_heatmaps,
 ]
 
 
