@@ -76,7 +76,7 @@ def test_series_hold_every_point_on_the_requested_grid(spark, data_dir, monkeypa
 def test_requests_for_every_panel_are_checked_without_pairs(spark, data_dir, monkeypatch):
     """Requests for all panels meet the panels only once accepted; here a missing reading fails them all."""
     requests = spark.createDataFrame(
-        [(1, 3, 1, None), (2, 1, 1, None), (3, None, 1, None), (4, 3, 1, ["a", "a", "x"]), (5, 3, 1, ["b"]), (6, 3, 1, [])],
+        [(1, 3, 1, None), (2, 1, 1, None), (3, None, 1, None), (4, 3, 1, ["a", "a", "x"]), (5, 3, 1, ["b"]), (6, 3, 1, []), (7, 3, 1, ["b", "a"])],
         "request_id long, grid_cols int, grid_rows int, panel_ids array<string>",
     ).selectExpr("*", "true AS include_trend")
     points = [(panel, pos, pos + 1.0, None if (panel, pos) == ("b", 1) else 5.0) for panel in "ab" for pos in range(3)]
@@ -93,6 +93,7 @@ def test_requests_for_every_panel_are_checked_without_pairs(spark, data_dir, mon
     assert got == {
         1: (True, 2, 1, 1, False), 2: (True, 2, 1, 1, False), 3: (False, 2, None, None, False),
         4: (True, 1, 1, 0, True), 5: (True, 1, 0, 1, False), 6: (True, 0, 0, 0, False),
+        7: (True, 2, 1, 1, False),
     }
     assert paired == []
     for job in RESULTS:
