@@ -17,6 +17,7 @@ RESULTS = [
     request_jobs.request_trends,
     request_jobs.request_series,
     request_jobs.request_heatmaps,
+    request_jobs.request_reports,
 ]
 
 
