@@ -108,3 +108,9 @@ def test_run_writes_points_once_for_all_requests(spark, data_dir, scratch):
     assert points.count() == points.select(*request_jobs.GRID_KEYS, "pos").distinct().count()
     sizes = pairs.join(points, request_jobs.GRID_KEYS).groupBy("request_id", "panel_id").count().collect()
     assert {(r.request_id, r.panel_id, r["count"]) for r in sizes} == set(zip(summary.request_id, summary.panel_id, summary.n_points))
+
+
+def test_selected_panels_are_not_written_first(spark, data_dir, monkeypatch):
+    """The pairs can be far more than the tables they come from."""
+    monkeypatch.setattr(request_jobs.staging, "stage", None)
+    assert request_jobs.select_panels(spark, os.path.join(data_dir, "sf0.001")).count() > 0
