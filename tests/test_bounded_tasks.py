@@ -9,6 +9,10 @@ from lumigrid.plans import panel_jobs as J
 from tests.compare import assert_same_rows
 
 JOBS = [J.column_profile]
+# Other jobs that join all current points.
+SPREAD = [
+    J.delta_uv,
+]
 KEYS = {"column_profile": ["panel_id", "col_idx"], "row_profile": ["panel_id", "row_idx"]}
 
 
@@ -21,3 +25,13 @@ def test_tasks_grow_in_number_with_the_points(spark, data_dir, job, monkeypatch)
     tasks = spark.read.parquet(f"{root}/readings.parquet").count() // 100 + 1
     assert f", {tasks}), REPARTITION_BY_NUM" in got._jdf.queryExecution().executedPlan().toString()
     assert_same_rows(got, expected, KEYS.get(job.__name__, [c for c in ("panel_id", "pos") if c in expected]), rel=1e-9)
+
+
+@pytest.mark.parametrize("job", SPREAD, ids=[j.__name__ for j in SPREAD])
+def test_points_are_dealt_by_their_number(spark, data_dir, job, monkeypatch):
+    frame, asked = type(spark.range(0)), []
+    repartition = frame.repartition
+    monkeypatch.setattr(frame, "repartition", lambda df, tasks, *keys: asked.append(tasks) or repartition(df, tasks, *keys))
+    monkeypatch.setattr(keyed, "POINTS_PER_TASK", 100)
+    job(spark, os.path.join(data_dir, "sf0.001"))
+    assert asked and min(asked) > 8
