@@ -12,6 +12,7 @@ JOBS = [J.column_profile]
 # Other jobs that join all current points.
 SPREAD = [
     J.delta_uv,
+    J.delta_uv_stats,
 ]
 KEYS = {"column_profile": ["panel_id", "col_idx"], "row_profile": ["panel_id", "row_idx"]}
 
