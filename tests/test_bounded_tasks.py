@@ -13,6 +13,7 @@ JOBS = [J.column_profile]
 SPREAD = [
     J.delta_uv,
     J.delta_uv_stats,
+    J.reference_point,
 ]
 KEYS = {"column_profile": ["panel_id", "col_idx"], "row_profile": ["panel_id", "row_idx"]}
 
