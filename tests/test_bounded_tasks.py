@@ -14,6 +14,7 @@ SPREAD = [
     J.delta_uv,
     J.delta_uv_stats,
     J.reference_point,
+    J.row_profile,
 ]
 KEYS = {"column_profile": ["panel_id", "col_idx"], "row_profile": ["panel_id", "row_idx"]}
 
