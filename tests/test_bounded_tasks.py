@@ -5,6 +5,7 @@ import os
 import pytest
 
 from lumigrid.operators import keyed
+from lumigrid.plans import fleet_jobs as FJ
 from lumigrid.plans import panel_jobs as J
 from tests.compare import assert_same_rows
 
@@ -15,6 +16,7 @@ SPREAD = [
     J.delta_uv_stats,
     J.reference_point,
     J.row_profile,
+    FJ.approx_color_uniformity,
 ]
 KEYS = {"column_profile": ["panel_id", "col_idx"], "row_profile": ["panel_id", "row_idx"]}
 
