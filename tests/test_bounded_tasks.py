@@ -17,6 +17,7 @@ SPREAD = [
     J.reference_point,
     J.row_profile,
     FJ.approx_color_uniformity,
+    J.luminance_report,
 ]
 KEYS = {"column_profile": ["panel_id", "col_idx"], "row_profile": ["panel_id", "row_idx"]}
 
