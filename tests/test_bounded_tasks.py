@@ -18,6 +18,7 @@ SPREAD = [
     J.row_profile,
     FJ.approx_color_uniformity,
     J.luminance_report,
+    J.luminance_stats,
 ]
 KEYS = {"column_profile": ["panel_id", "col_idx"], "row_profile": ["panel_id", "row_idx"]}
 
