@@ -19,6 +19,7 @@ SPREAD = [
     FJ.approx_color_uniformity,
     J.luminance_report,
     J.luminance_stats,
+    J.chromaticity_uv,
 ]
 KEYS = {"column_profile": ["panel_id", "col_idx"], "row_profile": ["panel_id", "row_idx"]}
 
