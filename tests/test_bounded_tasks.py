@@ -20,6 +20,7 @@ SPREAD = [
     J.luminance_report,
     J.luminance_stats,
     J.chromaticity_uv,
+    J.position_sample,
 ]
 KEYS = {"column_profile": ["panel_id", "col_idx"], "row_profile": ["panel_id", "row_idx"]}
 
