@@ -21,6 +21,7 @@ SPREAD = [
     J.luminance_stats,
     J.chromaticity_uv,
     J.position_sample,
+    J.vertical_order,
 ]
 KEYS = {"column_profile": ["panel_id", "col_idx"], "row_profile": ["panel_id", "row_idx"]}
 
