@@ -22,6 +22,7 @@ SPREAD = [
     J.chromaticity_uv,
     J.position_sample,
     J.vertical_order,
+    J.grid_coverage,
 ]
 KEYS = {"column_profile": ["panel_id", "col_idx"], "row_profile": ["panel_id", "row_idx"]}
 
