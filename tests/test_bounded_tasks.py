@@ -23,6 +23,7 @@ SPREAD = [
     J.position_sample,
     J.vertical_order,
     J.grid_coverage,
+    J.grid_coordinates,
 ]
 KEYS = {"column_profile": ["panel_id", "col_idx"], "row_profile": ["panel_id", "row_idx"]}
 
