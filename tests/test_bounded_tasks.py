@@ -24,6 +24,7 @@ SPREAD = [
     J.vertical_order,
     J.grid_coverage,
     J.grid_coordinates,
+    FJ.approx_duv_p95,
 ]
 KEYS = {"column_profile": ["panel_id", "col_idx"], "row_profile": ["panel_id", "row_idx"]}
 
