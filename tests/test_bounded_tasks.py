@@ -25,6 +25,7 @@ SPREAD = [
     J.grid_coverage,
     J.grid_coordinates,
     FJ.approx_duv_p95,
+    FJ.approx_uniformity_quantiles,
 ]
 KEYS = {"column_profile": ["panel_id", "col_idx"], "row_profile": ["panel_id", "row_idx"]}
 
