@@ -114,3 +114,12 @@ def test_selected_panels_are_not_written_first(spark, data_dir, monkeypatch):
     """The pairs can be far more than the tables they come from."""
     monkeypatch.setattr(request_jobs.staging, "stage", None)
     assert request_jobs.select_panels(spark, os.path.join(data_dir, "sf0.001")).count() > 0
+
+
+def test_pairs_with_every_panel_are_made_in_many_tasks(spark):
+    """A few panels fill no task by themselves, but their pairs do."""
+    requests = spark.range(50).select(F.col("id").alias("request_id"))
+    panels = spark.range(1000).select(F.col("id").cast("string").alias("panel_id")).distinct()
+    pairs = selection.pair_with_all(requests, panels)
+    rows = pairs.groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert rows.sum() == 50 * 1000 and len(rows) == int(spark.conf.get("spark.sql.shuffle.partitions"))
