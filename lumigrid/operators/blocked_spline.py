@@ -186,7 +186,8 @@ def _route_udf(xs: pd.Series, firsts: pd.Series) -> pd.Series:
 def _evaluate(keys: list[str]):
     def evaluate(knots: pd.DataFrame, samples: pd.DataFrame) -> pd.DataFrame:
         if samples.empty or knots.empty:
-            return pd.DataFrame({c: [] for c in keys + ["sample_idx", "t", "lum", "duv"]})
+            # Columns without values have no type yet; an empty list would make them numbers, keys too.
+            return pd.DataFrame(columns=keys + ["sample_idx", "t", "lum", "duv"])
         k = knots.sort_values("idx")
         t = k["t"].to_numpy(float)
         x = samples["x"].to_numpy(float)

@@ -136,6 +136,18 @@ def test_blocked_solution_matches_whole_fit(spark, data_dir):
         assert np.allclose(m[c], m[c + "_b"], rtol=1e-9, atol=1e-12), c
 
 
+def test_long_curve_with_more_blocks_than_samples(spark):
+    """300 samples leave many of 600 blocks without any."""
+    idx = np.arange(2400)
+    curve = pd.DataFrame({"panel_id": "a", "idx": idx, "t": idx + 1.0, "lum": 500 + np.sin(idx / 90), "duv": np.cos(idx / 70) / 100, "m": len(idx)})
+    span = spark.createDataFrame([("a", 1.0, 2400.0)], "panel_id string, lo double, hi double")
+    got = trends.sample_long_curves(spark.createDataFrame(curve), span, ["panel_id"], 4).toPandas().sort_values("sample_idx")
+    x = sample_positions(1.0, 2400.0, 300)
+    assert got.panel_id.eq("a").all() and got.sample_idx.tolist() == list(range(300)) and np.allclose(got.t, x)
+    for c in ("lum", "duv"):
+        assert np.allclose(got[c], evaluate(curve.t.to_numpy(), curve[c].to_numpy(), x), rtol=1e-7, atol=1e-12)
+
+
 def test_curves_are_sampled_some_at_a_time():
     n = 2 * trends.CURVES_AT_ONCE + 1
     knots = pa.array([[0.0, 1.0 + k] for k in range(n)])
