@@ -64,5 +64,7 @@ def attach(
     points = points.withColumn(BUCKET, pos_bucket(F.col("pos")))
     if tasks:
         points = points.repartition(tasks, *keys, BUCKET)
+        # A task has few keys and many points: it holds the keys and sorts no points.
+        side = side.hint("shuffle_hash")
     joined = points.join(side, [*keys, BUCKET], how)
     return joined if keep_bucket else joined.drop(BUCKET)

@@ -49,3 +49,9 @@ def test_points_are_dealt_by_their_number(spark, data_dir, job, monkeypatch):
     monkeypatch.setattr(keyed, "POINTS_PER_TASK", 100)
     job(spark, os.path.join(data_dir, "sf0.001"))
     assert asked and min(asked) > 8
+
+
+def test_points_are_not_sorted_to_be_joined(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(keyed, "POINTS_PER_TASK", 100)
+    plan = J.delta_uv(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
