@@ -123,3 +123,13 @@ def test_pairs_with_every_panel_are_made_in_many_tasks(spark):
     pairs = selection.pair_with_all(requests, panels)
     rows = pairs.groupBy(F.spark_partition_id()).count().toPandas()["count"]
     assert rows.sum() == 50 * 1000 and len(rows) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_points_are_repeated_for_requests_in_tasks_of_bounded_size(spark, data_dir, monkeypatch):
+    """A large panel that many requests name gives far more rows than it has points."""
+    frame, asked = type(spark.range(0)), []
+    repartition = frame.repartition
+    monkeypatch.setattr(frame, "repartition", lambda df, tasks, *keys: asked.append(tasks) or repartition(df, tasks, *keys))
+    monkeypatch.setattr(request_jobs, "REPEATS_PER_TASK", 100, raising=False)
+    rows = request_jobs.request_series(spark, os.path.join(data_dir, "sf0.001")).where("kind = 'measured'").count()
+    assert rows // 4 // 100 in asked
