@@ -130,15 +130,17 @@ def _reduce(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     return hull.select(*keys, F.inline(F.arrays_zip(F.col("_h.hu").alias("u"), F.col("_h.hv").alias("v"))))
 
 
-def color_uniformity(points_uv: DataFrame, keys: Sequence[str] = PANEL) -> DataFrame:
+def color_uniformity(points_uv: DataFrame, keys: Sequence[str] = PANEL, copies: Sequence[str] = ()) -> DataFrame:
     """Per key with at least one point having both u' and v': color_uniformity.
 
-    ``points_uv`` needs the keys, ``pos``, ``u_prime`` and ``v_prime``.
+    ``points_uv`` needs the keys, ``pos``, ``u_prime`` and ``v_prime``. ``copies``: columns
+    that tell repeats of a key's points apart; each is reduced by itself, as repeated
+    points leave the largest distance as it is.
     """
     pts = points_uv.where(F.col("u_prime").isNotNull() & F.col("v_prime").isNotNull()).select(
-        *keys, "pos", F.col("u_prime").alias("u"), F.col("v_prime").alias("v")
+        *keys, *copies, "pos", F.col("u_prime").alias("u"), F.col("v_prime").alias("v")
     )
-    final = _reduce(pts, keys).groupBy(*keys).agg(F.collect_list(F.struct("u", "v")).alias("_pts"))
+    final = _reduce(pts, [*keys, *copies]).groupBy(*keys).agg(F.collect_list(F.struct("u", "v")).alias("_pts"))
     return final.select(
         *keys,
         _diameter_udf(F.transform("_pts", lambda p: p["u"]), F.transform("_pts", lambda p: p["v"])).alias(

@@ -22,13 +22,14 @@ BUCKET = "_pos_bucket"
 POINTS_PER_TASK = 1 << 19
 
 
-def join_tasks(table: DataFrame) -> int | None:
+def join_tasks(table: DataFrame, points: int | None = None) -> int | None:
     """How many tasks to join the points of a stored table in; None leaves it to Spark.
+    ``points``: their number, where it is not that of the table's rows.
 
     Spark sizes tasks by compressed bytes. Points compress to a few bytes each, so a
     task of ordinary size would hold many millions of them.
     """
-    tasks = table.count() // POINTS_PER_TASK + 1
+    tasks = (table.count() if points is None else points) // POINTS_PER_TASK + 1
     default = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return max(tasks, default) if tasks > 8 else None
 

@@ -97,6 +97,22 @@ def reference_points(points: DataFrame, grid: Grid = DEFAULT_GRID, keys: Sequenc
     )
 
 
+def reference_colors(points: DataFrame, wanted: DataFrame, grid: Grid, keys: Sequence[str]) -> DataFrame:
+    """``wanted`` + u_ref, v_ref, ref_infinite: each panel's reference colour on each of its grids.
+
+    points: one row per panel and position, whatever the grid; wanted: keys (grid and
+    panel), n_points, min_pos, max_pos. Only points at some grid's centre, or at position 0,
+    are looked at.
+    """
+    places = wanted.withColumn("_ref", F.when(F.col("n_points") > grid.centre, grid.centre).otherwise(F.lit(0).cast("long")))
+    x, y = F.col("cie_x"), F.col("cie_y")
+    at = points.withColumn("_ref", F.col("pos")).join(F.broadcast(places.select("_ref").distinct()), "_ref", "left_semi")
+    colors = at.select("panel_id", "_ref", u_prime(x, y).alias("u_ref"), v_prime(x, y).alias("v_ref"), infinite_uv(x, y).alias("ref_infinite"))
+    return places.join(colors, ["panel_id", "_ref"], "left").select(
+        *keys, "n_points", "min_pos", "max_pos", "u_ref", "v_ref", "ref_infinite"
+    )
+
+
 def with_duv(
     points: DataFrame,
     grid: Grid = DEFAULT_GRID,
@@ -109,11 +125,13 @@ def with_duv(
     duv is the u'v' distance from the key's reference point, null when any term
     is null. duv_infinite marks points whose zero denominator (with non-zero x
     and y) would make the distance infinite. ``tasks``: see
-    :func:`lumigrid.operators.keyed.join_tasks`.
+    :func:`lumigrid.operators.keyed.join_tasks`. Points without a grid of their own are
+    repeated for every grid that ``reference`` has for their panel.
     """
     ref = reference if reference is not None else reference_points(points, grid, keys)
     side = ref.select(*keys, "n_points", "min_pos", "max_pos", "u_ref", "v_ref", "ref_infinite")
-    joined = attach(with_uv(points.drop("n_points")), side, keys, tasks=tasks)
+    # The colours follow from the readings, so they are computed after the points are dealt out.
+    joined = with_uv(attach(points.drop("n_points"), side, [k for k in keys if k in points.columns], tasks=tasks))
     return joined.withColumns(
         {
             "duv": uv_distance(F.col("u_prime"), F.col("v_prime"), F.col("u_ref"), F.col("v_ref")),

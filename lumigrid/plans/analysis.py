@@ -1,7 +1,7 @@
 """One analysis of a set of points: every derived table, built lazily and once.
 
 An analysis key is ``panel_id`` for a single grid, or the grid columns plus
-``panel_id`` when each panel is analysed on the grid a request names. All
+``panel_id`` when each panel is analysed on the grid a request names (:class:`GridAnalysis`). All
 derived frames are plain DataFrames over the same points, so Spark reuses the
 shared shuffles when several of them feed one result.
 """
@@ -14,11 +14,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lumigrid.functions.numeric import exact_mean
 from lumigrid.grid import DEFAULT_GRID, Grid
 from lumigrid.operators import hull, points as P, stats, trends, validation
 from lumigrid.operators.keyed import join_tasks
 from lumigrid.plans import staging
 
+# Up to this many panels are broadcast, so that no other panel's points are dealt out.
+FEW_PANELS = 1 << 18
+
 
 class PanelAnalysis:
     def __init__(
@@ -89,12 +93,8 @@ class PanelAnalysis:
 
     @cached_property
     def color_uniformity(self) -> DataFrame:
-        """Per panel; independent of the grid, so keyed by panel_id alone."""
-        pts = self.points.select("panel_id", "pos", "cie_x", "cie_y")
-        if self.keys != ["panel_id"]:
-            pts = pts.dropDuplicates(["panel_id", "pos"])
-        pts = P.with_uv(pts)
-        return hull.color_uniformity(pts, ["panel_id"])
+        """Per panel; independent of the grid."""
+        return hull.color_uniformity(P.with_uv(self.points.select("panel_id", "pos", "cie_x", "cie_y")), ["panel_id"])
 
     @cached_property
     def horizontal_trend(self) -> DataFrame:
@@ -133,3 +133,56 @@ class PanelAnalysis:
 
     def _size_for(self, keys: Sequence[str]):
         return self.grid.size
+
+
+class GridAnalysis(PanelAnalysis):
+    """Panels on the grids that requests name, from points that are stored once per panel.
+
+    What a panel has on every grid alike is computed once, and the points are dealt out and
+    stored a single time, together with their distance from each grid's reference point.
+    """
+
+    def __init__(self, points: DataFrame, wanted: DataFrame, grid: Grid, keys: Sequence[str]):
+        """points: stored, one row per panel and position; wanted: keys (grid and panel),
+        n_points, min_pos, max_pos."""
+        self.staged = True
+        self.grid = grid
+        self.keys = list(keys)
+        self.wanted = self._stage(wanted, "wanted")
+        panels = self.wanted.select("panel_id").distinct()
+        dealt = self.wanted.agg(F.sum("n_points")).first()[0] or 0
+        if panels.count() <= FEW_PANELS:
+            points = points.join(F.broadcast(panels), "panel_id", "left_semi")
+        else:
+            dealt = max(dealt, points.count())
+        self.panel_points = points
+        self.tasks = join_tasks(points, dealt)
+
+    @cached_property
+    def points(self) -> DataFrame:
+        return self.with_duv
+
+    @cached_property
+    def colors(self) -> DataFrame:
+        return self._stage(P.reference_colors(self.panel_points, self.wanted, self.grid, self.keys), "reference-colors")
+
+    @cached_property
+    def reference(self) -> DataFrame:
+        """Per key: count, position range, reference colour, luminance and name range."""
+        values = self.panel_points.groupBy("panel_id").agg(
+            exact_mean(F.col("lum")).alias("avg_lum"),
+            F.max("lum").alias("max_lum"),
+            F.min("lum").alias("min_lum"),
+            F.min("name").alias("min_name"),
+            F.max("name").alias("max_name"),
+        )
+        return self._stage(self.colors.join(values, "panel_id"), "reference")
+
+    @cached_property
+    def with_duv(self) -> DataFrame:
+        df = P.with_duv(self.panel_points, self.grid, self.keys, self.colors, self.tasks)
+        return self._stage(P.with_grid(df, self.grid), "points-duv")
+
+    @cached_property
+    def color_uniformity(self) -> DataFrame:
+        return hull.color_uniformity(self.with_duv, ["panel_id"], [k for k in self.keys if k != "panel_id"])

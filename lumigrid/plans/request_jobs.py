@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from lumigrid.functions.numeric import format_fixed
 from lumigrid.grid import Grid
 from lumigrid.operators import heatmaps, reports, selection, series, validation
-from lumigrid.operators.keyed import attach, join_tasks
+from lumigrid.operators.keyed import attach
 from lumigrid.operators.points import with_vertical_order
 from lumigrid.plans import staging
-from lumigrid.plans.analysis import PanelAnalysis
+from lumigrid.plans.analysis import GridAnalysis, PanelAnalysis
 from lumigrid.sources.readings import current_points
 from lumigrid.sources.tables import read_table
 
@@ -38,9 +38,9 @@ REPEATS_PER_TASK = 1 << 24
 
 class RequestBatch:
     def __init__(self, spark: SparkSession, root: str, extra: bool = False):
-        """``extra``: keep the points' free text, which only tables of whole points show."""
+        """``extra``: keep the points' free text and times, which only tables of whole points show."""
         self.spark = spark
-        self.dropped = [] if extra else ["extra"]
+        self.dropped = [] if extra else ["extra", "measured_at", "ingested_at"]
         self.requests = read_table(spark, root, "analysis_requests").withColumns(
             {"grid_cols": F.col("grid_cols").cast("long"), "grid_rows": F.col("grid_rows").cast("long")}
         )
@@ -72,9 +72,8 @@ class RequestBatch:
         )
 
     def points_on_grids(self, wanted: DataFrame) -> PanelAnalysis:
-        """Analysis of the (grid, panel) pairs in ``wanted``, which has their position range."""
-        points = attach(self.points, wanted.select(*GRID_KEYS, "min_pos", "max_pos"), ["panel_id"], tasks=join_tasks(self.points))
-        return PanelAnalysis(points, GRID, GRID_KEYS)
+        """Analysis of the (grid, panel) pairs in ``wanted``, which has their size and position range."""
+        return GridAnalysis(self.points, wanted.select(*GRID_KEYS, "n_points", "min_pos", "max_pos"), GRID, GRID_KEYS)
 
     @cached_property
     def errors(self) -> DataFrame:

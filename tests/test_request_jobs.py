@@ -133,3 +133,13 @@ def test_points_are_repeated_for_requests_in_tasks_of_bounded_size(spark, data_d
     monkeypatch.setattr(request_jobs, "REPEATS_PER_TASK", 100, raising=False)
     rows = request_jobs.request_series(spark, os.path.join(data_dir, "sf0.001")).where("kind = 'measured'").count()
     assert rows // 4 // 100 in asked
+
+
+def test_points_are_dealt_out_once_for_all_results(spark, data_dir, monkeypatch):
+    """Once to pick the current points, once for panels that need a full check, once for the results."""
+    frame, asked = type(spark.range(0)), []
+    repartition = frame.repartition
+    monkeypatch.setattr(frame, "repartition", lambda df, tasks, *keys: asked.append(keys) or repartition(df, tasks, *keys))
+    monkeypatch.setattr(keyed, "POINTS_PER_TASK", 100)
+    request_jobs.request_reports(spark, os.path.join(data_dir, "sf0.001"))
+    assert len([keys for keys in asked if "panel_id" in keys]) == 3
